@@ -92,20 +92,28 @@ def text_code_sql(column: str, spec: PanelSpec = STATEMENTS) -> str:
     return f"CAST({coded} AS TINYINT)"
 
 
-def encode_and_denoise(df: DataFrame, spec: PanelSpec = STATEMENTS) -> DataFrame:
+def encode_and_denoise(df: DataFrame, spec: PanelSpec = STATEMENTS, fill: bool = False,
+                       order_key: bool = False) -> DataFrame:
     """Text categories to codes, every other feature to ``floor(100 * x)``.
 
-    Column order and names are kept; only types and values change.
+    Column order and names are kept; only types and values change.  With
+    ``fill`` missing spend and payment measures become 0; with ``order_key``
+    the bigint order key ``seq`` is added.  All in one projection.
     """
     keep = spec.bookkeeping()
+    filled = set(spec.zero_filled(df.columns)) if fill else set()
     out = []
     for c in df.columns:
         if c in spec.text_codes:
             out.append(f"{text_code_sql(c, spec)} AS {q(c)}")
         elif c in keep:
             out.append(q(c))
+        elif c in filled:
+            out.append(f"coalesce({denoise_sql(q(c))}, 0D) AS {q(c)}")
         else:
             out.append(f"{denoise_sql(q(c))} AS {q(c)}")
+    if order_key:
+        return df.select(*[F.expr(e) for e in out], spec.order_key().alias("seq"))
     return df.selectExpr(*out)
 
 
@@ -131,4 +139,4 @@ def fill_spend_payment(df: DataFrame, spec: PanelSpec = STATEMENTS) -> DataFrame
 
 def prepared(raw: DataFrame, spec: PanelSpec = STATEMENTS) -> DataFrame:
     """The input of every feature block: clean, zero-filled, with the order key ``seq``."""
-    return spec.with_order_key(fill_spend_payment(clean(raw, spec), spec))
+    return encode_and_denoise(raw.filter(passes(raw, spec)), spec, fill=True, order_key=True)

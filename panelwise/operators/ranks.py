@@ -53,7 +53,8 @@ def approx_rank_table(df: DataFrame, groups: list, value: str = "value",
     """
     probs = [i / levels for i in range(levels + 1)]
     return df.filter(F.col(value).isNotNull()).groupBy(*groups).agg(
-        F.percentile_approx(value, probs, accuracy).alias("_q")
+        F.percentile_approx(value, probs, accuracy).alias("_q"),
+        F.count(value).alias("_n"),
     )
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwise.functions.numeric import q
 from panelwise.spec import STATEMENTS, PanelSpec
 
 # An entity with more rows than this is split by date for ordered windows.
@@ -63,40 +64,44 @@ def previous_values(
     columns: list,
     spec: PanelSpec = STATEMENTS,
     order: str = "seq",
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = HOT_ROWS,
     prefix: str = "prev__",
 ) -> DataFrame:
     """Adds ``prev__<c>``: the value of ``c`` in the entity's previous row in
-    ``order`` (null on the first row)."""
+    ``order`` (null on the first row).
+
+    ``hot_rows=None`` skips the hot-entity split, for inputs whose entities
+    are bounded in size (such as the output of :func:`last_k`).
+    """
     key, date = spec.key, spec.date
+    keep = [q(c) for c in df.columns]
+    by_key = f"OVER (PARTITION BY {q(key)} ORDER BY {q(order)})"
+    if hot_rows is None:
+        return df.selectExpr(*keep, *[f"lag({q(c)}) {by_key} AS {q(prefix + c)}" for c in columns])
     hot = F.broadcast(hot_keys(df, spec, hot_rows))
 
-    ordinary = df.join(hot, key, "left_anti")
-    w = Window.partitionBy(key).orderBy(order)
-    ordinary = ordinary.select(
-        *df.columns, *[F.lag(c).over(w).alias(prefix + c) for c in columns]
+    ordinary = df.join(hot, key, "left_anti").selectExpr(
+        *keep, *[f"lag({q(c)}) {by_key} AS {q(prefix + c)}" for c in columns]
     )
 
-    heavy = df.join(hot, key, "left_semi")
-    wd = Window.partitionBy(key, date).orderBy(order)
-    heavy = heavy.select(
-        *df.columns,
-        F.lag(F.col(order)).over(wd).isNull().alias("_first"),
-        *[F.lag(c).over(wd).alias(prefix + c) for c in columns],
+    by_date = f"OVER (PARTITION BY {q(key)}, {q(date)} ORDER BY {q(order)})"
+    heavy_rows = df.join(hot, key, "left_semi")
+    heavy = heavy_rows.selectExpr(
+        *keep,
+        f"lag({q(order)}) {by_date} IS NULL AS _first",
+        *[f"lag({q(c)}) {by_date} AS {q(prefix + c)}" for c in columns],
+    )
+    fields = ", ".join(q(c) for c in columns)
+    last_of_date = heavy_rows.groupBy(key, date).agg(
+        F.expr(f"max_by(struct({fields}), {q(order)})").alias("_last")
     )
-    last_of_date = (
-        df.join(hot, key, "left_semi")
-        .groupBy(key, date)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_last"))
+    carry = last_of_date.selectExpr(
+        q(key), q(date), f"lag(_last) OVER (PARTITION BY {q(key)} ORDER BY {q(date)}) AS _carry"
     )
-    by_date = Window.partitionBy(key).orderBy(date)
-    carry = last_of_date.select(key, date, F.lag("_last").over(by_date).alias("_carry"))
-    heavy = heavy.join(carry, [key, date], "left").select(
-        *df.columns,
+    heavy = heavy.join(carry, [key, date], "left").selectExpr(
+        *keep,
         *[
-            F.when(F.col("_first"), F.col("_carry")[c])
-            .otherwise(F.col(prefix + c))
-            .alias(prefix + c)
+            f"CASE WHEN _first THEN _carry.{q(c)} ELSE {q(prefix + c)} END AS {q(prefix + c)}"
             for c in columns
         ],
     )
@@ -104,12 +109,13 @@ def previous_values(
 
 
 def lag_diff(df: DataFrame, columns: list, spec: PanelSpec = STATEMENTS,
-             order: str = "seq", hot_rows: int = HOT_ROWS) -> DataFrame:
+             order: str = "seq", hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """Each measure minus its value in the entity's previous row.
 
     Null on the entity's first row or when either side is null; date gaps are
     ignored.  Columns keep their names.
     """
     prev = previous_values(df, columns, spec, order, hot_rows)
-    keep = [c for c in df.columns if c not in set(columns)]
-    return prev.select(*keep, *[(F.col(c) - F.col("prev__" + c)).alias(c) for c in columns])
+    cols = set(columns)
+    keep = [q(c) for c in df.columns if c not in cols]
+    return prev.selectExpr(*keep, *[f"{q(c)} - {q('prev__' + c)} AS {q(c)}" for c in columns])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.operators.prepare import clean, fill_spend_payment
+from panelwise.operators.prepare import encode_and_denoise, passes
 from panelwise.sources.statements import read_panel
 from panelwise.spec import STATEMENTS, PanelSpec
 
@@ -23,13 +23,15 @@ def raw_panel(spark: SparkSession, data_dir: str, spec: PanelSpec = STATEMENTS)
 def clean_panel(spark: SparkSession, data_dir: str, spec: PanelSpec = STATEMENTS) -> DataFrame:
     """Rows passing ingest: codes for text categories, ``floor(100 * x)``
     elsewhere, plus the order key ``seq``."""
-    return spec.with_order_key(clean(raw_panel(spark, data_dir, spec), spec))
+    raw = raw_panel(spark, data_dir, spec)
+    return encode_and_denoise(raw.filter(passes(raw, spec)), spec, order_key=True)
 
 
 def feature_panel(spark: SparkSession, data_dir: str, spec: PanelSpec = STATEMENTS) -> DataFrame:
     """The clean panel with missing spend and payment measures as zero: the
     input of every numeric feature block."""
-    return fill_spend_payment(clean_panel(spark, data_dir, spec), spec)
+    raw = raw_panel(spark, data_dir, spec)
+    return encode_and_denoise(raw.filter(passes(raw, spec)), spec, fill=True, order_key=True)
 
 
 # ----- DuckDB restatements (tables registered as views under their names) -----

@@ -35,6 +35,7 @@ from panelwise.plans.common import (
     raw_panel,
     with_ctes,
 )
+from panelwise.session import ensure_checkpoint_dir
 from panelwise.spec import STATEMENTS, PanelSpec
 
 K = STATEMENTS.key
@@ -219,7 +220,7 @@ def last3_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     customer window is safe here.
     """
     panel = last_k_panel(feature_panel(spark, data_dir), 3)
-    return long_summary(diff_long(panel), FIVE)
+    return long_summary(diff_long(panel, hot_rows=None), FIVE)
 
 
 LAST3_DIFF_SUMMARY_SQL = with_ctes(STACKED_SQL, KEPT_SQL, NUMERIC_LONG_SQL, _last_k_sql(3), """diffs AS (
@@ -490,40 +491,57 @@ BLOCK_STATS = [
 ]
 
 
-def numeric_blocks(spark: SparkSession, data_dir: str) -> dict:
-    """The seven numeric feature blocks, keyed by name, in long form."""
+def numeric_blocks_of(panel: DataFrame, hot_rows: int = windows.HOT_ROWS) -> dict:
+    """The seven numeric feature blocks of a prepared panel, in long form."""
+    long = numeric_long(panel)
+    recent3 = windows.last_k(panel, 3)
+    lasts = long.groupBy(K, "column").agg(last_non_null(F.col("value")).alias("_v"))
     return {
-        "numeric_history_summary": numeric_history_summary(spark, data_dir),
-        "diff_history_summary": diff_history_summary(spark, data_dir),
-        "entity_rank_last": entity_rank_last(spark, data_dir),
-        "last3_numeric_summary": last3_numeric_summary(spark, data_dir),
-        "last3_diff_summary": last3_diff_summary(spark, data_dir),
-        "last6_numeric_summary": last6_numeric_summary(spark, data_dir),
-        "month_rank_summary": month_rank_summary(spark, data_dir),
+        "numeric_history_summary": long_summary(long, SIX),
+        "diff_history_summary": long_summary(diff_long(panel, hot_rows=hot_rows), SIX),
+        "entity_rank_last": long.join(lasts, [K, "column"])
+        .groupBy(K, "column", "_v")
+        .agg(rank_of(F.col("_v"), F.col("value")).alias("rank_last"))
+        .drop("_v"),
+        "last3_numeric_summary": long_summary(numeric_long(recent3), FIVE),
+        "last3_diff_summary": long_summary(diff_long(recent3, hot_rows=None), FIVE),
+        "last6_numeric_summary": long_summary(numeric_long(windows.last_k(panel, 6)), FIVE),
+        "month_rank_summary": long_summary(
+            month_rank_long(panel), SIX, round_digits={"mean": 9, "std": 9, "sum": 9}, value="ym_rank"
+        ),
     }
 
 
-def assemble_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All numeric statistics of a customer and measure side by side.
+def assemble(blocks: dict) -> DataFrame:
+    """Blocks side by side per (customer, column).
 
     The blocks share the (customer, column) key, so they are combined with a
     union and one aggregation (each statistic comes from exactly one block)
     instead of a chain of joins: one shuffle whatever the number of blocks.
+    A statistic whose block has no row for the pair stays null.
     """
-    blocks = numeric_blocks(spark, data_dir)
     names = [p + s for p, _, stats in BLOCK_STATS for s in stats]
-    parts = []
+    union = None
     for prefix, block, stats in BLOCK_STATS:
-        df = blocks[block]
-        parts.append(
-            df.select(
-                K, "column",
-                *[F.col(s).alias(prefix + s) for s in stats],
-                *[F.lit(None).cast("double").alias(n) for n in names
-                  if n not in {prefix + s for s in stats}],
-            ).select(K, "column", *names)
+        own = {prefix + s: F.col(s) for s in stats}
+        part = blocks[block].select(
+            K, "column",
+            *[own.get(n, F.lit(None).cast("double")).alias(n) for n in names],
         )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+        union = part if union is None else union.unionByName(part)
     return union.groupBy(K, "column").agg(*[F.max(n).alias(n) for n in names])
+
+
+def assemble_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All numeric statistics of a customer and measure side by side.
+
+    The prepared panel is persisted once and shared by the seven blocks
+    (partitions lost with an executor are recomputed from lineage); each
+    block is checkpointed to the shared checkpoint folder so the final
+    assembly plans over seven small tables instead of seven lineages.
+    """
+    ensure_checkpoint_dir(spark)
+    panel = feature_panel(spark, data_dir).persist()
+    blocks = {name: b.checkpoint() for name, b in numeric_blocks_of(panel).items()}
+    panel.unpersist()
+    return assemble(blocks)

@@ -19,6 +19,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Constraint inference over hundreds of measure columns costs far more
+    # planning time than the filters it could add.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -42,34 +45,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str) -> str:
-    """Use the cluster's checkpoint folder; only where none is set, make one
-    under ``fallback_root`` (tests pass a scratch folder)."""
-    current = checkpoint_dir(spark)
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` when
+    only the setting is given.  A local-mode session with neither gets a
+    temporary folder; a cluster session with neither fails, since executors
+    cannot share a machine-local folder."""
+    current = spark.sparkContext.getCheckpointDir()
     if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
         return current
-    path = f"{fallback_root.rstrip('/')}/checkpoints-{uuid.uuid4().hex}"
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's written tables, under the shared checkpoint
-    folder the cluster names in ``spark.checkpoint.dir``.
-
-    Only a local-mode session without that setting gets a temporary folder of
-    its own (and uses it as its checkpoint folder); a cluster session without
-    it fails, since executors cannot share a machine-local folder.
-    """
-    root = checkpoint_dir(spark)
-    if not root:
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="panelwise-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        named = tempfile.mkdtemp(prefix="panelwise-")
+    spark.sparkContext.setCheckpointDir(named)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's written tables, under the shared checkpoint
+    folder (see :func:`ensure_checkpoint_dir`)."""
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
