@@ -113,9 +113,15 @@ def lag_diff(df: DataFrame, columns: list, spec: PanelSpec = STATEMENTS,
     """Each measure minus its value in the entity's previous row.
 
     Null on the entity's first row or when either side is null; date gaps are
-    ignored.  Columns keep their names.
+    ignored.  Columns keep their names.  ``seq_tie`` orders rows that share an
+    order value (re-sent copies): ``2 * order``, plus 1 for a row whose
+    previous row has the same order value, so the copy that comes second
+    (with change 0) counts as the later one.
     """
-    prev = previous_values(df, columns, spec, order, hot_rows)
+    prev = previous_values(df, [*columns, order], spec, order, hot_rows)
     cols = set(columns)
     keep = [q(c) for c in df.columns if c not in cols]
-    return prev.selectExpr(*keep, *[f"{q(c)} - {q('prev__' + c)} AS {q(c)}" for c in columns])
+    tie = (
+        f"{q(order)} * 2 + CASE WHEN {q('prev__' + order)} = {q(order)} THEN 1 ELSE 0 END AS seq_tie"
+    )
+    return prev.selectExpr(*keep, tie, *[f"{q(c)} - {q('prev__' + c)} AS {q(c)}" for c in columns])

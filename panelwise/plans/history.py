@@ -98,14 +98,14 @@ def numeric_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_summary(numeric_long(feature_panel(spark, data_dir)), SIX)
 
 
-def _stats_sql(value: str, stats, source: str, round9: bool = False) -> str:
+def _stats_sql(value: str, stats, source: str, round9: bool = False, order: str = "ord") -> str:
     exprs = {
         "mean": f"avg({value})",
         "std": f"stddev_samp({value})",
         "min": f"min({value})",
         "max": f"max({value})",
         "sum": f"coalesce(sum({value}), 0)",
-        "last": f"arg_max({value}, ord) FILTER (WHERE {value} IS NOT NULL)",
+        "last": f"arg_max({value}, {order}) FILTER (WHERE {value} IS NOT NULL)",
     }
     parts = []
     for s in stats:
@@ -130,7 +130,8 @@ def diff_long(panel: DataFrame, spec: PanelSpec = STATEMENTS,
     cols = spec.numeric(panel.columns)
     diffs = windows.lag_diff(panel.select(spec.key, spec.date, "seq", *cols), cols, spec,
                              hot_rows=hot_rows)
-    return to_long(diffs, [spec.key, "seq"], cols)
+    # Copies share ``seq``; ``seq_tie`` makes the later copy the latest row.
+    return to_long(diffs.drop("seq").withColumnRenamed("seq_tie", "seq"), [spec.key, "seq"], cols)
 
 
 def diff_history_summary(spark: SparkSession, data_dir: str,
@@ -139,14 +140,17 @@ def diff_history_summary(spark: SparkSession, data_dir: str,
     return long_summary(diff_long(feature_panel(spark, data_dir), hot_rows=hot_rows), SIX)
 
 
+# A re-sent copy right after its original is the later row (its change is 0).
 DIFF_LONG_SQL = """diffs AS (
   SELECT customer_ID, "column", ord,
-         v - lag(v) OVER (PARTITION BY customer_ID, "column" ORDER BY S_2, line_no) AS dv
-  FROM filled)"""
+         v - lag(v) OVER w AS dv,
+         ord || CASE WHEN lag(ord) OVER w = ord THEN '1' ELSE '0' END AS ord_tie
+  FROM filled
+  WINDOW w AS (PARTITION BY customer_ID, "column" ORDER BY S_2, line_no))"""
 
 DIFF_HISTORY_SUMMARY_SQL = with_ctes(
     STACKED_SQL, KEPT_SQL, NUMERIC_LONG_SQL, DIFF_LONG_SQL
-) + _stats_sql("dv", SIX, "diffs")
+) + _stats_sql("dv", SIX, "diffs", order="ord_tie")
 
 
 def entity_rank_last(spark: SparkSession, data_dir: str) -> DataFrame:
