@@ -114,3 +114,14 @@ def running_sums(
         *df.columns,
         *[(F.sum(c).over(within) + F.col(f"_o_{name}")).alias(name) for name, c in sums.items()],
     )
+
+
+def augment_fold(train_rows: DataFrame, extra_rows: DataFrame, folds: DataFrame, fold: int,
+                 spec: PanelSpec = STATEMENTS) -> DataFrame:
+    """A fold's training side plus extra rows, but only extra rows of entities
+    already on that side (so held-out entities never leak in).  Adds
+    ``source``: 'train' or 'extra'."""
+    side = folds.filter(F.col("fold") != fold).select(spec.key)
+    base = train_rows.join(side, spec.key, "left_semi").withColumn("source", F.lit("train"))
+    extra = extra_rows.join(side, spec.key, "left_semi").withColumn("source", F.lit("extra"))
+    return base.unionByName(extra)
