@@ -35,7 +35,7 @@ from panelwise.plans.common import (
     raw_panel,
     with_ctes,
 )
-from panelwise.session import ensure_checkpoint_dir
+from panelwise.session import work_dir
 from panelwise.spec import STATEMENTS, PanelSpec
 
 K = STATEMENTS.key
@@ -541,11 +541,14 @@ def assemble_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The prepared panel is persisted once and shared by the seven blocks
     (partitions lost with an executor are recomputed from lineage); each
-    block is checkpointed to the shared checkpoint folder so the final
-    assembly plans over seven small tables instead of seven lineages.
+    block is written under the shared checkpoint folder and read back, so the
+    final assembly plans over seven small tables instead of seven lineages.
     """
-    ensure_checkpoint_dir(spark)
+    out = work_dir(spark, "blocks")
     panel = feature_panel(spark, data_dir).persist()
-    blocks = {name: b.checkpoint() for name, b in numeric_blocks_of(panel).items()}
+    blocks = {}
+    for name, block in numeric_blocks_of(panel).items():
+        block.write.mode("overwrite").parquet(f"{out}/{name}")
+        blocks[name] = spark.read.parquet(f"{out}/{name}")
     panel.unpersist()
     return assemble(blocks)
