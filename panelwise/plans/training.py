@@ -213,10 +213,11 @@ def sequence_inputs(spark: SparkSession, data_dir: str, with_static: bool):
 def nn_run(spark: SparkSession, data_dir: str, with_static: bool = False, name: str = "mlp"):
     train, test, n_in = sequence_inputs(spark, data_dir, with_static)
     run_dir = work_dir(spark, name)
-    budgets = [10, 30, 60]
+    # Iteration budgets stand in for epochs; each fold keeps the best one.
+    budgets = [10, 30]
     return models.cross_validate(
         train, test, None, run_dir, K,
-        candidates=lambda f: [models.mlp(n_in, max_iter=b, seed=42 + f) for b in budgets],
+        candidates=lambda f: [models.mlp(n_in, hidden=16, max_iter=b, seed=42 + f) for b in budgets],
     )
 
 
@@ -226,6 +227,35 @@ def neural_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return nn_run(spark, data_dir).oof.select(S.key, "fold", "score")
 
 
+def sequence_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score customers with a recurrent network: a seeded GRU reservoir runs
+    over each customer's scaled 13-step series, and a logistic readout on its
+    final state plus the mirrored static features is fitted per fold.
+    Returns out-of-fold scores (scoring customers' fold means are written)."""
+    from pyspark.ml.classification import LogisticRegression
+
+    from panelwise.operators.recurrent import recurrent_states
+
+    panel = clean_panel(spark, data_dir)
+    cats = S.categoricals(panel.columns)
+    vocab = fit_vocabulary(panel, cats)
+    numeric = S.numeric(panel.columns)
+    seqs = sequences.sequences(panel, numeric, vocab, cats)
+    width = len(numeric) + sum(len(v) for v in vocab.values())
+    states = recurrent_states(seqs, width)
+    feats = states.join(sequences.static_vectors(panel, numeric), S.key)
+    vec = models.arrays_to_vectors(feats, ["state", "feature"]).select(S.key, "features")
+    f, _ = _population(spark, data_dir)
+    train = vec.join(f, S.key).select(S.key, "features", F.col(S.target).cast("double").alias("label"), "fold")
+    test_keys = panel.filter(F.col("split") == "test").select(S.key).distinct()
+    run = models.cross_validate(
+        train, vec.join(test_keys, S.key, "left_semi"),
+        lambda fo: LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        work_dir(spark, "gru"), K,
+    )
+    return run.oof.select(S.key, "fold", "score")
+
+
 # ------------------------------------------------------------ ensemble
 
 BLEND = metrics.BLEND_WEIGHTS

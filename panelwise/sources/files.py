@@ -10,7 +10,6 @@ Only small metadata (file lists, batch counts, checksums) reaches the driver.
 
 from __future__ import annotations
 
-import io
 import json
 import uuid
 import zipfile
@@ -21,7 +20,6 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.ipc as ipc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = "_MANIFEST.json"
@@ -124,7 +122,7 @@ def write_zip_csv(df: DataFrame, out_file: str, member: str, parts_dir: str) ->
     passes through the driver.
     """
     columns = df.columns
-    meta_schema = "path string, crc long, raw long, comp long, first boolean"
+    meta_schema = "path string, crc long, raw long, comp long"
     header = (",".join(columns) + "\n").encode()
 
     def compress(batches):
@@ -144,8 +142,7 @@ def write_zip_csv(df: DataFrame, out_file: str, member: str, parts_dir: str) ->
             tail = comp.flush(zlib.Z_SYNC_FLUSH)
             out.write(tail)
             written += len(tail)
-        yield pd.DataFrame({"path": [name], "crc": [crc], "raw": [raw], "comp": [written],
-                            "first": [False]})
+        yield pd.DataFrame({"path": [name], "crc": [crc], "raw": [raw], "comp": [written]})
 
     parts = df.mapInPandas(compress, meta_schema).collect()
     # Header first, then the parts; the driver only combines the small checksums.
