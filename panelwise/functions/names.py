@@ -11,21 +11,11 @@ def code_label(code: Column) -> Column:
     return F.regexp_replace(code.cast("long").cast("string"), "-", "m")
 
 
-def onehot_name(column: Column, code: Column) -> Column:
-    """``oneHot_<column>_<code>``, e.g. ``oneHot_D_117_m100``."""
-    return F.concat(F.lit("oneHot_"), column, F.lit("_"), code_label(code))
-
-
 def code_label_text(code: float) -> str:
     """Driver-side twin of :func:`code_label`."""
     return str(int(code)).replace("-", "m")
 
 
-def prefixed(prefix: str, column: str, stat: str) -> str:
-    """Block column name: ``<prefix><column>_<stat>``, e.g. ``diff_P_2_last``."""
-    return f"{prefix}{column}_{stat}"
-
-
 def year_month(date_col) -> Column:
     """Calendar-month cohort ``YYYY-MM`` of a statement date.
 

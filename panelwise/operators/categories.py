@@ -75,7 +75,3 @@ def one_hot_long(df: DataFrame, vocab: dict, order: list, ids: list, scale: floa
     names = [name for name, _, _ in onehot_columns(vocab, order)]
     wide = one_hot(df, vocab, order, ids, scale, dtype)
     return to_long(wide, ids, names, dtype=dtype)
-
-
-def categorical_columns(df: DataFrame, spec: PanelSpec = STATEMENTS) -> list:
-    return spec.categoricals(df.columns)

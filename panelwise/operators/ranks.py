@@ -43,7 +43,7 @@ def rank_of(v: Column, values: Column) -> Column:
 
 
 def approx_rank_table(df: DataFrame, groups: list, value: str = "value",
-                      levels: int = 400, accuracy: int = 20000) -> DataFrame:
+                      levels: int = 400, accuracy: int = 5000) -> DataFrame:
     """Per group: ``levels + 1`` approximate quantiles of ``value``.
 
     ``percentile_approx`` is a mergeable sketch, so each group's summary is

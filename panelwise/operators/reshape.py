@@ -1,8 +1,8 @@
 """Wide-to-long reshaping.
 
-Aggregates run wide (one row per entity, one column per measure and
-statistic), which keeps the entity key out of every shuffled measure.  Results
-are turned long at the end with a single ``inline`` generator.
+Measures are turned long with one ``inline`` generator over an array of
+structs (a single projection, no shuffle); statistics per measure are turned
+long the same way.
 """
 
 from __future__ import annotations

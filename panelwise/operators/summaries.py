@@ -1,8 +1,11 @@
 """Per-entity summaries of measure histories.
 
-Every statistic is an algebraic aggregate (partial results merge), so the
-hash aggregation combines map-side before the shuffle and a hot entity sends at
-most one partial row per input task.
+Statistics run on long tables (one row per entity, time and measure) grouped
+by (entity, measure): a handful of narrow aggregates per group keeps every
+stage inside whole-stage code generation, which hundreds of wide aggregate
+columns would break.  Every statistic is an algebraic aggregate (partial
+results merge), so the hash aggregation combines map-side before the shuffle
+and a hot entity sends at most one partial row per input task.
 
 Null rules: statistics skip nulls, ``std`` is the sample form (null under two
 values), ``sum`` of an all-null group is 0 while the others are null, and
@@ -14,9 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.functions.numeric import quantize
-from panelwise.operators.reshape import stat_name, unpivot_stats
-from panelwise.spec import STATEMENTS, PanelSpec
 
 FIVE = ("mean", "std", "min", "max", "sum")
 SIX = FIVE + ("last",)
@@ -42,42 +42,3 @@ def stat_expr(c: str, stat: str, order: str = "seq") -> Column:
     if stat == "last":
         return last_non_null(col, order)
     raise ValueError(f"unknown statistic {stat}")
-
-
-def summarize(
-    df: DataFrame,
-    columns: list,
-    stats=SIX,
-    spec: PanelSpec = STATEMENTS,
-    order: str = "seq",
-    quantized: bool = True,
-    round_digits: dict | None = None,
-) -> DataFrame:
-    """Wide per-entity statistics ``<column>__<stat>`` in one aggregation.
-
-    ``quantized`` applies the floor division by 0.01 to every statistic;
-    ``round_digits`` rounds chosen statistics before that (sums of fractions).
-    """
-    round_digits = round_digits or {}
-    aggs = [stat_expr(c, s, order).alias(stat_name(c, s)) for c in columns for s in stats]
-    wide = df.groupBy(spec.key).agg(*aggs)
-    if not quantized and not round_digits:
-        return wide
-    out = [F.col(spec.key)]
-    for c in columns:
-        for s in stats:
-            v = F.col(stat_name(c, s))
-            if s in round_digits:
-                v = F.round(v, round_digits[s])
-            if quantized:
-                v = quantize(v)
-            out.append(v.alias(stat_name(c, s)))
-    return wide.select(*out)
-
-
-def summarize_long(df: DataFrame, columns: list, stats=SIX, spec: PanelSpec = STATEMENTS,
-                   order: str = "seq", quantized: bool = True,
-                   round_digits: dict | None = None) -> DataFrame:
-    """:func:`summarize`, one row per entity and source column."""
-    wide = summarize(df, columns, stats, spec, order, quantized, round_digits)
-    return unpivot_stats(wide, [spec.key], columns, list(stats))

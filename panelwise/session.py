@@ -40,11 +40,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panel
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from ``spark.checkpoint.dir`` when
     only the setting is given.  A local-mode session with neither gets a

@@ -4,8 +4,6 @@ import math
 import os
 import zipfile
 
-import pytest
-
 from panelwise.plans import exchange
 from panelwise.sources import files
 from panelwise.sources.statements import statement_schema

@@ -1,10 +1,9 @@
 """The skew-safe paths give the same answers as the plain ones."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
-from panelwise.operators import folds, metrics, windows
+from panelwise.operators import folds, metrics
 from panelwise.plans import history
 
 
@@ -62,3 +61,15 @@ def test_group_limit_is_applied_before_the_shuffle(spark):
 
     plan = latest_rows(df, 13)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_approx_month_rank_within_error(spark, sf001):
+    from panelwise.plans import binning
+
+    got = binning.approx_month_pct_rank(spark, sf001).toPandas()
+    exact = duck(history.MONTH_PCT_RANK_SQL, sf001)
+    keys = ["split", "customer_ID", "S_2", "line_no", "column"]
+    got = got.groupby(keys + ["ym_rank"], dropna=False).size().reset_index()
+    m = got.merge(exact.drop_duplicates(keys), on=keys, suffixes=("_a", "_e"))
+    assert (m["ym_rank_a"].isna() == m["ym_rank_e"].isna()).all()
+    assert (m["ym_rank_a"] - m["ym_rank_e"]).abs().max() <= 0.005
