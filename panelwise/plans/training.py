@@ -67,13 +67,20 @@ def _population(spark: SparkSession, data_dir: str):
     return folds_op.stratified_folds(pop, K, 42), labels
 
 
-def customer_model_inputs(spark: SparkSession, data_dir: str, extra_long: DataFrame | None = None):
+def materialized_block_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`block_features_long` written once under the shared checkpoint
+    folder, so several model runs can reuse it."""
+    path = f"{work_dir(spark, 'block-features')}/long"
+    block_features_long(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def customer_model_inputs(spark: SparkSession, data_dir: str, extra_long: DataFrame | None = None,
+                          base_long: DataFrame | None = None):
     """(training rows with label and fold, scoring rows, feature names)."""
-    long = block_features_long(spark, data_dir)
+    long = base_long if base_long is not None else materialized_block_features(spark, data_dir)
     if extra_long is not None:
         long = long.unionByName(extra_long)
-    ensure_checkpoint_dir(spark)
-    long = long.checkpoint()
     names = models.feature_index(long)
     vec = models.to_vectors(long, names)
     f, _ = _population(spark, data_dir)
@@ -85,8 +92,8 @@ def customer_model_inputs(spark: SparkSession, data_dir: str, extra_long: DataFr
 
 
 def gbt_run(spark: SparkSession, data_dir: str, name: str = "gbt", extra_long: DataFrame | None = None,
-            max_iter: int = 10):
-    train, test, names = customer_model_inputs(spark, data_dir, extra_long)
+            max_iter: int = 10, base_long: DataFrame | None = None):
+    train, test, names = customer_model_inputs(spark, data_dir, extra_long, base_long)
     run_dir = work_dir(spark, name)
     run = models.cross_validate(train, test, lambda f: models.gbt(max_iter=max_iter, seed=42 + f),
                                 run_dir, K)
@@ -126,8 +133,9 @@ def fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_saved_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a finished run's saved fold models and score the scoring
     customers' feature rows again, without retraining."""
-    run = gbt_run(spark, data_dir)
-    _, test, _ = customer_model_inputs(spark, data_dir)
+    base = materialized_block_features(spark, data_dir)
+    run = gbt_run(spark, data_dir, base_long=base)
+    _, test, _ = customer_model_inputs(spark, data_dir, base_long=base)
     return models.average_folds(test, run.run_dir, K)
 
 
@@ -266,7 +274,8 @@ def train_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     sequences and one on sequences plus static features; fold-averaged
     scoring predictions blended 0.3/0.35/0.15/0.1 (not rescaled) and written
     as a zipped CSV submission, which is returned as read back."""
-    t0 = gbt_run(spark, data_dir, "gbt_blocks")
+    base = materialized_block_features(spark, data_dir)
+    t0 = gbt_run(spark, data_dir, "gbt_blocks", base_long=base)
     lags = series_score_stacking(spark, data_dir)
     lag_long = lags.select(
         S.key,
@@ -275,7 +284,7 @@ def train_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
             for i in range(1, 14)
         ])),
     )
-    t1 = gbt_run(spark, data_dir, "gbt_lags", extra_long=lag_long)
+    t1 = gbt_run(spark, data_dir, "gbt_lags", extra_long=lag_long, base_long=base)
     n0 = nn_run(spark, data_dir, False, "mlp_series")
     n1 = nn_run(spark, data_dir, True, "mlp_static")
     preds = [r.test.select(S.key, "prediction") for r in (t0, t1, n0, n1)]
