@@ -75,3 +75,14 @@ def test_network_candidates_pick_a_budget(spark, planted, scratch):
     )
     oof = run.oof.toPandas()
     assert len(oof) == train.count() and oof["score"].between(0, 1).all()
+
+
+def test_vectors_align_features_and_fill_missing(spark):
+    long = spark.createDataFrame(
+        [("a", "f2", 2.0), ("a", "f1", 1.0), ("b", "f3", 3.0), ("b", "f1", None)],
+        "customer_ID string, feature string, value double",
+    )
+    names = models.feature_index(long)
+    got = {r["customer_ID"]: list(r["features"]) for r in models.to_vectors(long, names, missing=-9.0).collect()}
+    assert names == ["f1", "f2", "f3"]
+    assert got == {"a": [1.0, 2.0, -9.0], "b": [-9.0, -9.0, 3.0]}
