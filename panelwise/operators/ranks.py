@@ -44,12 +44,14 @@ def rank_of(v: Column, values: Column) -> Column:
 
 def approx_rank_table(df: DataFrame, groups: list, value: str = "value",
                       levels: int = 400, accuracy: int = 5000) -> DataFrame:
-    """Per group: ``levels + 1`` approximate quantiles of ``value``.
+    """Per group: ``levels + 1`` approximate quantiles of ``value`` and the
+    non-null count ``_n``.
 
     ``percentile_approx`` is a mergeable sketch, so each group's summary is
     built map-side in bounded memory whatever the group's size.  With rank
-    error ``1 / accuracy`` and a level step of ``1 / levels`` a value's rank is
-    pinned within about half a step.
+    error ``1 / accuracy`` (0.0002) and a level step of ``1 / levels``
+    (0.0025) a value's rank is pinned within half a step plus the sketch
+    error, well inside 0.005.
     """
     probs = [i / levels for i in range(levels + 1)]
     return df.filter(F.col(value).isNotNull()).groupBy(*groups).agg(
