@@ -168,11 +168,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
         F.sum("members").alias("n"), F.sum(F.col("members") * F.col("size")).alias("weight"),
         F.count(F.lit(1)).alias("groups"), F.bit_xor(F.xxhash64("grp")).alias("x"),
         F.bit_xor(F.xxhash64("grp", F.lit(1))).alias("y")).where("n > 1")
+    followed = written(lists.groupBy("groups", "x", "y").agg(
+        F.min("token").alias("token"), F.max("n").alias("n"), F.max("weight").alias("weight")), "followed")
+    led = written(met.select("token", "grp").join(followed.select("token", "n", "weight"), "token"), "led")
+
+    # Tokens chained by common groups lead to one meeting, which each document
+    # joins once; a chain too long for one task is met token by token.
+    chains = components(led.join(led.groupBy("token").agg(F.min("grp").alias("a")), "token").select(
+        "a", F.col("grp").alias("b")))
+    sizes = members.join(chains, F.col("grp") == F.col("node")).groupBy("component").agg(
+        F.count(F.lit(1)).alias("docs"), F.sum("size").alias("tokens"))
+    short = sizes.where((F.col("docs") <= block_docs) & (F.col("tokens") <= block_tokens)).select("component")
+    chained = written(chains.join(short.withColumn("short", F.lit(True)), "component", "left"), "chains")
     blocks = F.greatest(F.ceil(F.col("n") / block_docs), F.ceil(F.col("weight") / block_tokens))
-    followed = lists.groupBy("groups", "x", "y").agg(F.min("token").alias("token"), F.max(blocks).alias("blocks"))
-    meetings = written(
-        met.select("token", "grp").join(followed.select("token", "blocks"), "token").join(members, "grp")
-        .select("token", "doc", "blocks"), "meetings")
+    at = led.join(chained, F.col("grp") == F.col("node"))
+    places = at.where("short").select(F.xxhash64("component").alias("meeting"), "grp", F.lit(1).cast("long").alias("blocks")) \
+        .distinct().unionByName(at.where("short is null").select(F.col("token").alias("meeting"), "grp", blocks.alias("blocks")))
+    meetings = written(places.join(members, "grp").select("meeting", "doc", "blocks"), "meetings")
 
     links = _verified(texts, meetings, words, percent)
     found = components(links).withColumnRenamed("node", "first")
@@ -185,9 +197,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
 
 
 def _verified(texts: DataFrame, meetings: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents that meet at a token, checked on whole
-    sets.  Documents of a token with several blocks go to every pair of blocks
-    that has their own."""
+    """Links (a, b) between documents that meet, checked on whole sets.
+    Documents of a meeting with several blocks go to every pair of blocks that
+    has their own."""
     kind = texts.schema["doc"].dataType.simpleString()
 
     def shingled(batches):
@@ -206,9 +218,9 @@ def _verified(texts: DataFrame, meetings: DataFrame, words: int, percent: int) -
     sets = wanted.mapInArrow(shingled, f"doc {kind}, tokens binary")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
     pairs = meetings.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    placed = pairs.select("doc", "token", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    placed = pairs.select("doc", "meeting", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     return written(
-        placed.join(sets, "doc").groupBy("token", "i", "j").applyInArrow(verify, f"a {kind}, b {kind}").distinct(), "links")
+        placed.join(sets, "doc").groupBy("meeting", "i", "j").applyInArrow(verify, f"a {kind}, b {kind}").distinct(), "links")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
