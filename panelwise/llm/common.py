@@ -37,8 +37,9 @@ def attach(rows: DataFrame, values: DataFrame, on: list[str], weight: str, sprea
     ``weight`` says how many rows hold the key.  Keys holding more than one
     part in ``shares`` of them, at most ``shares`` keys, are joined by
     broadcast, and their rows are then dealt out by ``spread``, so no task gets
-    all rows of a frequent key.  ``values`` is read three times: pass a written
-    table.
+    all rows of a frequent key.  The other keys are always joined by a shuffle:
+    no bound is known for their number.  ``values`` is read three times: pass a
+    written table.
     """
     total = values.agg(F.sum(weight)).first()[0] or 0
     added = [c for c in values.columns if c not in on]
@@ -47,7 +48,7 @@ def attach(rows: DataFrame, values: DataFrame, on: list[str], weight: str, sprea
     )
     salt = F.when(F.col("_hot"), 1 + F.pmod(F.xxhash64(*spread), F.lit(1 << 20))).otherwise(F.lit(0))
     dealt = rows.join(F.broadcast(hot), on, "left").withColumn("_salt", salt.cast("long"))
-    joined = dealt.join(values.withColumn("_salt", F.lit(0).cast("long")), [*on, "_salt"], "left")
+    joined = dealt.join(values.withColumn("_salt", F.lit(0).cast("long")).hint("merge"), [*on, "_salt"], "left")
     return joined.select(
         *rows.columns, *[F.coalesce(F.col(f"_hot_{c}"), F.col(c)).alias(c) for c in added]
     )

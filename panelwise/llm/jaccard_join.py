@@ -6,8 +6,9 @@ by chance.  Documents with the same leading tokens and set size form a group;
 groups are filtered before any set is compared:
 
 * a similar pair shares several leading tokens, so a group with fewer tokens
-  that anyone else has cannot have a partner;
-* tokens that lead to the same groups are followed only once.
+  that anyone else has cannot have a partner, and two groups that meet at rare
+  tokens only must meet at several;
+* frequent tokens that lead to the same groups are followed only once.
 
 What is left is expanded to the documents and verified on whole sets.  A token
 with many documents is cut into blocks, and every two blocks meet in a task of
@@ -29,6 +30,8 @@ from panelwise.llm.shingles import shingle_set
 
 #: Token frequencies are counted in this many hash buckets (as a power of two).
 BUCKET_BITS = 18
+#: Up to so many groups, a token's groups are paired before sets are compared.
+FEW = 8
 
 
 def leading(size: int, percent: int) -> tuple[int, int]:
@@ -124,7 +127,7 @@ def link_trees(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id",
-                    text_col: str = "text", block_docs: int = 1000, block_tokens: int = 1 << 20) -> DataFrame:
+                    text_col: str = "text", block_docs: int = 1000, block_tokens: int = 1 << 21) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` per cent, and find connected groups.
 
@@ -151,40 +154,62 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     groups = written(leaders.groupBy(*same).agg(F.min("doc").alias("grp"), F.count(F.lit(1)).alias("members")), "groups")
     members = written(attach(leaders.select("doc", *same), groups, same, "members", ["doc"]).select(
         "doc", "grp", "size"), "members")
-    base = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     tokens = leaders.join(groups.select(F.col("grp").alias("doc"), "members"), "doc").select(
-        F.col("doc").alias("grp"), "size", "members", F.posexplode("lead").alias("place", "token"))
+        F.col("doc").alias("grp"), "size", "members", F.explode("lead").alias("token"))
 
     # Tokens of two or more documents, then groups with enough of them.
     shared = tokens.groupBy("token").agg(F.sum("members").alias("n")).where("n > 1").select("token")
     met = written(tokens.join(shared, "token"), "shared-tokens")
-    smallest = F.ceil(F.col("size") * percent / 100)  # of a similar set
+    smallest = lambda size: F.ceil(size * percent / 100)  # of a similar set
     enough = met.groupBy("grp", "size").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") >= 1 + F.floor(smallest / 20)).select("grp")
-    met = written(met.where(F.col("place") < base).join(enough, "grp"), "leading-tokens")
+        F.col("n") >= 1 + F.floor(smallest(F.col("size")) / 20)).select("grp")
+    met = written(met.join(enough, "grp"), "leading-tokens")
 
-    # One token for each list of groups that tokens lead to.
+    # Few groups at a token: pairs, counted over all such tokens.  A similar
+    # pair has enough of them, or else meets at a token with many groups.
     lists = met.groupBy("token").agg(
-        F.sum("members").alias("n"), F.sum(F.col("members") * F.col("size")).alias("weight"),
-        F.count(F.lit(1)).alias("groups"), F.bit_xor(F.xxhash64("grp")).alias("x"),
-        F.bit_xor(F.xxhash64("grp", F.lit(1))).alias("y")).where("n > 1")
-    followed = written(lists.groupBy("groups", "x", "y").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("members").alias("n"),
+        F.sum(F.col("members") * F.col("size")).alias("weight"),
+        F.bit_xor(F.xxhash64("grp")).alias("x"), F.bit_xor(F.xxhash64("grp", F.lit(1))).alias("y"))
+    lists = written(lists.where("n > 1"), "lists")
+    few = met.join(lists.where(F.col("groups") <= FEW).select("token"), "token").groupBy("token").agg(
+        F.array_sort(F.collect_list(F.struct("size", "grp"))).alias("all"))
+    pairs = few.select(F.explode(F.flatten(F.transform("all", lambda a: F.transform(
+        F.filter("all", lambda b: (a < b) & (smallest(b["size"]) <= a["size"])),
+        lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("pair"))
+    pairs = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= 1 + F.floor(F.col("pair.a.size") / 20)).select(
+        F.col("pair.a.grp").alias("a"), F.col("pair.b.grp").alias("b"))
+    alone = groups.where("members > 1").select(F.col("grp").alias("a"), F.col("grp").alias("b"))
+    pairs = written(pairs.unionByName(alone), "group-pairs")
+
+    # Many groups at a token: one token for each list of groups.
+    followed = written(lists.where(F.col("groups") > FEW).groupBy("groups", "x", "y").agg(
         F.min("token").alias("token"), F.max("n").alias("n"), F.max("weight").alias("weight")), "followed")
     led = written(met.select("token", "grp").join(followed.select("token", "n", "weight"), "token"), "led")
 
-    # Tokens chained by common groups lead to one meeting, which each document
-    # joins once; a chain too long for one task is met token by token.
-    chains = components(led.join(led.groupBy("token").agg(F.min("grp").alias("a")), "token").select(
-        "a", F.col("grp").alias("b")))
-    sizes = members.join(chains, F.col("grp") == F.col("node")).groupBy("component").agg(
-        F.count(F.lit(1)).alias("docs"), F.sum("size").alias("tokens"))
-    short = sizes.where((F.col("docs") <= block_docs) & (F.col("tokens") <= block_tokens)).select("component")
-    chained = written(chains.join(short.withColumn("short", F.lit(True)), "component", "left"), "chains")
-    blocks = F.greatest(F.ceil(F.col("n") / block_docs), F.ceil(F.col("weight") / block_tokens))
-    at = led.join(chained, F.col("grp") == F.col("node"))
-    places = at.where("short").select(F.xxhash64("component").alias("meeting"), "grp", F.lit(1).cast("long").alias("blocks")) \
-        .distinct().unionByName(at.where("short is null").select(F.col("token").alias("meeting"), "grp", blocks.alias("blocks")))
-    meetings = written(places.join(members, "grp").select("meeting", "doc", "blocks"), "meetings")
+    # Groups chained by pairs and tokens have one meeting, unless letting them
+    # meet by pair and by token sends fewer sets.
+    blocks = lambda docs, weight: F.greatest(F.ceil(F.col(docs) / block_docs), F.ceil(F.col(weight) / block_tokens))
+    firsts = led.groupBy("token", "n", "weight").agg(F.min("grp").alias("a"))
+    chains = components(pairs.unionByName(
+        led.join(firsts.select("token", "a"), "token").select("a", F.col("grp").alias("b"))))
+    whole = members.join(chains, F.col("grp") == F.col("node")).groupBy("component").agg(
+        F.count(F.lit(1)).alias("docs"), F.sum("size").alias("tokens")).withColumn("blocks", blocks("docs", "tokens"))
+    apart = firsts.join(chains, F.col("a") == F.col("node")).groupBy("component").agg(
+        F.sum(F.col("weight") * blocks("n", "weight")).alias("sent"))
+    cheap = (F.col("blocks") == 1) | (F.col("tokens") * F.col("blocks") <= F.coalesce("sent", F.lit(0)))
+    whole = whole.join(apart, "component", "left").where(cheap).select("component", "blocks")
+    chained = written(chains.join(whole, "component"), "chains")
+    one = F.lit(1).cast("long").alias("blocks")
+    other_pairs = pairs.join(chained, F.col("a") == F.col("node"), "left_anti")
+    meetings = written(
+        chained.select(F.xxhash64("component").alias("meeting"), F.col("node").alias("grp"), "blocks")
+        .unionByName(led.join(chained, F.col("grp") == F.col("node"), "left_anti").select(
+            F.col("token").alias("meeting"), "grp", blocks("n", "weight").alias("blocks")))
+        .unionByName(other_pairs.select(
+            F.xxhash64("a", "b").alias("meeting"), F.explode(F.array_distinct(F.array("a", "b"))).alias("grp"), one))
+        .join(members, "grp").select("meeting", "doc", "blocks"), "meetings")
 
     links = _verified(texts, meetings, words, percent)
     found = components(links).withColumnRenamed("node", "first")
