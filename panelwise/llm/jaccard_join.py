@@ -239,7 +239,8 @@ def _verified(texts: DataFrame, meetings: DataFrame, words: int, percent: int) -
         kind = group.schema.field("doc").type
         return pa.table({"a": pa.array([docs[i] for i, _ in links], kind), "b": pa.array([docs[j] for _, j in links], kind)})
 
-    wanted = texts.join(meetings.select("doc").distinct(), "doc").dropDuplicates(["doc"])
+    # Joined by shuffle at every size: no bound is known for the documents that meet.
+    wanted = texts.join(meetings.select("doc").distinct().hint("merge"), "doc").dropDuplicates(["doc"])
     sets = wanted.mapInArrow(shingled, f"doc {kind}, tokens binary")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
     pairs = meetings.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
