@@ -42,6 +42,7 @@ def test_csv_round_trip_skips_other_files(spark, scratch):
             assert _same(g[c], w[c])
     assert got[1]["D_63"] is None  # empty text reads back as missing
     assert got[0]["D_64"] == "-1"
+    assert [g["D_63"] for g in got[2:]] == ["XZ", " CO"]  # outer spaces are part of a code
 
 
 def test_zip_csv_round_trip(spark, scratch):
