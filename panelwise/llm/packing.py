@@ -8,53 +8,80 @@ needs padding; training draws each batch from one length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelwise.llm.common import table
 
-#: The words that byte-level BPE vocabularies of this kind encode one by one.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+#: How byte-level BPE vocabularies of this kind cut a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Such a cut lies before every space that a word follows.
+SPACE = re.compile(r" (?=\S)")
 #: Rows of output handed to Spark at once, in tokens.
 FLUSH = 1 << 22
 
 
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for:
+    printable ones stand for themselves, the others follow from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
+class _Known(dict):
+    """Ids of words that follow a space, encoded when first asked for."""
+
+    def __init__(self, encode, most: int):
+        self.encode, self.most = encode, most
+
+    def __missing__(self, word: str) -> bytes:
+        ids = _pack(self.encode(" " + word))
+        if len(word) <= 64:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Token ids of whole texts as little-endian 32-bit integers.
 
-    Words are encoded once and remembered (up to ``remember`` of them), which
-    gives the tokenizer's own ids several times faster than encoding texts.
+    Gives the ids of the tokenizer file at ``path``, several times faster than
+    encoding texts whole: merges are looked up by rank, and up to ``remember``
+    words are encoded only once.  The vocabulary must number its tokens in the
+    order of its merges.
     """
 
     def __init__(self, path: str, remember: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.remember = remember
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        model, value = json.loads(self.tokenizer.to_str())["model"], _byte_values()
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{path} does not number its tokens in the order of its merges")
+        ranks = {bytes(map(value.__getitem__, t)): i for t, i in model["vocab"].items() if t not in self.added}
+        self.encode = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.known = _Known(self.encode, remember)
 
     def __call__(self, text: str) -> bytes:
         if any(t in text for t in self.added):
-            return self._ids([text])[0]
-        words = WORDS.findall(text)
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > self.remember:
-            self.known = {}
-            new = list(set(words))
-        self.known.update(zip(new, self._ids(new)))
-        return b"".join(map(self.known.__getitem__, words))
+            return _pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        first, *words = SPACE.split(text)
+        return _pack(self.encode(first)) + b"".join(map(self.known.__getitem__, words))
 
 
 def pieces(length: int, longest: int) -> list[int]:
