@@ -94,8 +94,11 @@ FROM long GROUP BY customer_ID, "column"
 
 def numeric_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-history mean, std, min, max, sum and last of every denoised measure,
-    each quantized (``x // 0.01``)."""
-    return long_summary(numeric_long(feature_panel(spark, data_dir)), SIX)
+    each quantized (``x // 0.01``).  The block is written as a table under the
+    shared checkpoint folder and returned as read back."""
+    path = work_dir(spark, "numeric-history")
+    long_summary(numeric_long(feature_panel(spark, data_dir)), SIX).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _stats_sql(value: str, stats, source: str, round9: bool = False, order: str = "ord") -> str:
@@ -353,6 +356,18 @@ def last3_categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return categorical_summary_of(panel, with_last=False)
 
 
+def category_blocks_of(panel: DataFrame) -> list:
+    """(feature prefix, block) of the category blocks: code shares and distinct
+    codes, over the full history and the 3 most recent statements."""
+    recent = windows.last_k(panel, 3)
+    return [
+        ("", onehot_summary_of(panel, with_last=True)),
+        ("", categorical_summary_of(panel, with_last=True)),
+        ("last3_", onehot_summary_of(recent, with_last=False)),
+        ("last3_", categorical_summary_of(recent, with_last=False)),
+    ]
+
+
 CATEGORICAL_SUMMARY_SQL = with_ctes(STACKED_SQL, KEPT_SQL, CODED_LONG_SQL) + """
 SELECT customer_ID, "column", arg_max(code, ord) FILTER (WHERE code IS NOT NULL) AS "last",
        count(DISTINCT code) AS nunique, count(*) AS statements

@@ -7,7 +7,7 @@ bad codes and non-finite readings; sf0.01 is the plain sample.
 import pytest
 
 from helpers import assert_same, duck
-from panelwise.plans import evaluation, exchange, history, ingest
+from panelwise.plans import evaluation, exchange, history, ingest, monitoring
 
 QUANTIZED_STD = {"std": 1}
 CASES = [
@@ -44,6 +44,8 @@ CASES = [
     (ingest.ingest_statements, ingest.INGEST_STATEMENTS_SQL, {}),
     (ingest.validate_raw_statements, ingest.VALIDATE_RAW_STATEMENTS_SQL, {}),
     (exchange.write_feather_export, ingest.INGEST_STATEMENTS_SQL, {}),
+    (monitoring.hot_account_report, monitoring.HOT_ACCOUNT_REPORT_SQL, {}),
+    (monitoring.feature_drift, monitoring.FEATURE_DRIFT_SQL, {}),
     (evaluation.attach_labels, evaluation.ATTACH_LABELS_SQL, {}),
     (evaluation.customer_semi_join, evaluation.CUSTOMER_SEMI_JOIN_SQL, {}),
     (evaluation.split_train_test, evaluation.SPLIT_TRAIN_TEST_SQL, {}),
