@@ -19,45 +19,34 @@ from panelwise.spec import STATEMENTS
 
 S = STATEMENTS
 K = 5
+#: Feature prefixes of the numeric blocks that don't use their statistics' own.
+PREFIXES = {"num_": "", "": "rank_"}
 
 
 def block_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assembled numeric blocks as (customer, feature, value), feature
-    named ``<column>_<block statistic>``."""
-    wide = history.assemble_blocks(spark, data_dir)
-    stats = [p + s for p, _, st in history.BLOCK_STATS for s in st]
-    return wide.select(
-        S.key,
-        F.inline(F.array(*[
-            F.struct(F.concat(F.col("column"), F.lit("_" + s)).alias("feature"),
-                     F.col(s).cast("double").alias("value"))
-            for s in stats
-        ])),
-    )
+    """All nine blocks as (customer, feature, value).
+
+    A feature is named by its block's prefix, source column and statistic:
+    ``P_2_mean`` over the full history, ``diff_P_2_last``, ``last3_B_30_nunique``.
+    Values are as in the blocks; those a customer lacks are null.
+    """
+    numeric = history.assemble_blocks(spark, data_dir)
+    named = lambda prefix, stat: F.concat(F.lit(prefix), F.col("column"), F.lit(f"_{stat}")).alias("feature")
+    values = lambda stats: F.inline(F.array(*[
+        F.struct(named(prefix, stat), F.col(source).cast("double").alias("value")) for prefix, stat, source in stats]))
+    out = numeric.select(S.key, values([
+        (PREFIXES.get(prefix, prefix), stat.removeprefix("rank_"), prefix + stat)
+        for prefix, _, stats in history.BLOCK_STATS for stat in stats]))
+    for prefix, block in history.category_blocks_of(clean_panel(spark, data_dir)):
+        stats = [c for c in block.columns if c not in (S.key, "column")]
+        out = out.unionByName(block.select(S.key, values([(prefix, stat, stat) for stat in stats])))
+    return out
 
 
 def prefix_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-customer feature table in long form, each value named by its
     block prefix, source column and statistic (``diff_P_2_last``)."""
-    blocks = history.numeric_blocks_of(feature_panel(spark, data_dir))
-    parts = []
-    for prefix, block, stats in history.BLOCK_STATS:
-        df = blocks[block]
-        parts.append(df.select(
-            S.key,
-            F.inline(F.array(*[
-                F.struct(
-                    F.concat(F.lit(prefix if prefix else "rank_"), F.col("column"),
-                             F.lit("_" + (s if prefix else "last"))).alias("feature"),
-                    F.col(s).cast("double").alias("value"),
-                )
-                for s in stats
-            ])),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return block_features_long(spark, data_dir)
 
 
 def _population(spark: SparkSession, data_dir: str):
@@ -92,7 +81,7 @@ def customer_model_inputs(spark: SparkSession, data_dir: str, extra_long: DataFr
 
 
 def gbt_run(spark: SparkSession, data_dir: str, name: str = "gbt", extra_long: DataFrame | None = None,
-            max_iter: int = 10, base_long: DataFrame | None = None):
+            max_iter: int = 4500, base_long: DataFrame | None = None):
     train, test, names = customer_model_inputs(spark, data_dir, extra_long, base_long)
     run_dir = work_dir(spark, name)
     run = models.cross_validate(train, test, lambda f: models.gbt(max_iter=max_iter, seed=42 + f),
@@ -159,7 +148,7 @@ def statement_rows(spark: SparkSession, data_dir: str):
     return models.arrays_to_vectors(vec, ["_a"]).drop("_a"), feats
 
 
-def series_score_stacking(spark: SparkSession, data_dir: str, max_iter: int = 10) -> DataFrame:
+def series_score_stacking(spark: SparkSession, data_dir: str, max_iter: int = 4500) -> DataFrame:
     """Score single statements with 5-fold boosted trees (folds by customer),
     then spread each customer's latest 13 statement scores into lag columns.
 

@@ -86,3 +86,19 @@ def test_vectors_align_features_and_fill_missing(spark):
     got = {r["customer_ID"]: list(r["features"]) for r in models.to_vectors(long, names, missing=-9.0).collect()}
     assert names == ["f1", "f2", "f3"]
     assert got == {"a": [1.0, 2.0, -9.0], "b": [-9.0, -9.0, 3.0]}
+
+
+def test_trees_train_past_a_round_that_got_worse(spark):
+    # Made up: labels follow the feature in most rows, so the loss on other rows falls unevenly.
+    rnd = random.Random(3)
+    rows = [(float((x > 0.5) != (rnd.random() < 0.3)), [x, rnd.random()]) for x in (rnd.random() for _ in range(240))]
+    data = models.arrays_to_vectors(spark.createDataFrame(rows, "label double, x array<double>"), ["x"])
+    fit_rows, valid = data.limit(120).persist(), data.subtract(data.limit(120)).persist()
+    trees = models.gbt(max_iter=40, step=0.5, subsample=0.5, feature_subset="all")
+    model, losses = models.fit_patiently(trees, fit_rows, valid, patience=8)
+    best = losses.index(min(losses))
+    assert model.getNumTrees == best + 1
+    assert len(losses) == 40 or len(losses) - 1 - best >= 8
+    assert abs(model.evaluateEachIteration(valid)[-1] - losses[best]) < 1e-9
+    worse = [i for i in range(1, len(losses)) if losses[i] > losses[i - 1]]
+    assert worse and worse[0] < len(losses) - 1
