@@ -7,7 +7,7 @@ bad codes and non-finite readings; sf0.01 is the plain sample.
 import pytest
 
 from helpers import assert_same, duck
-from panelwise.plans import evaluation, exchange, history, ingest, monitoring
+from panelwise.plans import evaluation, exchange, history, ingest, monitoring, training
 
 QUANTIZED_STD = {"std": 1}
 CASES = [
@@ -76,3 +76,18 @@ def test_assemble_blocks_agrees_with_blocks(spark, odd):
     assert (m["num_mean"] - m["mean"]).abs().max() == 0
     assert ((m["rank_last_x"] - m["rank_last_y"]).abs().fillna(0) < 1e-12).all()
     assert not got.duplicated(["customer_ID", "column"]).any()
+
+
+def test_customer_features_hold_every_block(spark, odd):
+    got = training.block_features_long(spark, odd).toPandas()
+    assert not got.duplicated(["customer_ID", "feature"]).any()
+    names = set(got["feature"])
+    assert {"P_2_mean", "diff_P_2_last", "rank_P_2_last", "last3_P_2_mean", "last3_diff_P_2_mean", "last6_P_2_mean",
+            "ym_rank_P_2_mean", "D_63_last", "B_30_nunique", "last3_B_30_nunique"} <= names
+    assert any(n.startswith("oneHot_D_63_") for n in names) and any(n.startswith("last3_oneHot_D_63_") for n in names)
+    for sql, stat in ((history.NUMERIC_HISTORY_SUMMARY_SQL, "mean"), (history.CATEGORICAL_SUMMARY_SQL, "nunique")):
+        block = duck(sql, odd)
+        block["feature"] = block["column"] + "_" + stat
+        both = block.merge(got, on=["customer_ID", "feature"])
+        assert len(both) == len(block)
+        assert (both[stat].astype(float).fillna(-7) == both["value"].fillna(-7)).all()
