@@ -89,7 +89,7 @@ def gbt_run(spark: SparkSession, data_dir: str, name: str = "gbt", extra_long: D
     imp = models.split_importances(spark, run_dir, names, K)
     imp.write.mode("overwrite").parquet(f"{run_dir}/importances")
     run.importances = spark.read.parquet(f"{run_dir}/importances")
-    run.extra["names"] = names
+    spark.createDataFrame(list(enumerate(names)), "position int, feature string").write.parquet(f"{run_dir}/features")
     labels = read_train_labels(spark, data_dir).select(S.key, F.col(S.target).cast("int").alias("target"))
     models.append_run_metrics(spark, f"{ensure_checkpoint_dir(spark)}/run_metrics", run_dir.rsplit("/", 1)[-1],
                               name, run, labels)
@@ -104,14 +104,14 @@ def gbt_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.oof.select(S.key, "fold", "score")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split count and summed gain per fold and feature of a tree run."""
-    return gbt_run(spark, data_dir).importances
+def feature_importance(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Split count and summed gain per fold and feature of a finished tree run."""
+    return spark.read.parquet(f"{run_dir}/importances")
 
 
-def importance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean gain and split count per feature over a tree run's folds."""
-    return models.importance_summary(gbt_run(spark, data_dir).importances)
+def importance_summary(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Mean gain and split count per feature over a finished tree run's folds."""
+    return models.importance_summary(feature_importance(spark, run_dir))
 
 
 def fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +119,24 @@ def fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return gbt_run(spark, data_dir).test
 
 
-def score_saved_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload a finished run's saved fold models and score the scoring
-    customers' feature rows again, without retraining."""
-    base = materialized_block_features(spark, data_dir)
-    run = gbt_run(spark, data_dir, base_long=base)
-    _, test, _ = customer_model_inputs(spark, data_dir, base_long=base)
-    return models.average_folds(test, run.run_dir, K)
+def score_saved_folds(spark: SparkSession, data_dir: str, run_dir: str, skip_missing: bool = False,
+                      base_long: DataFrame | None = None) -> DataFrame:
+    """Score the scoring customers of ``data_dir`` with the fold models saved
+    under ``run_dir``, without training.
+
+    Features are placed as the run saved them: those the run did not know are
+    left out, and those the customers lack count as missing.  ``base_long`` takes
+    a feature table built before.  Predictions are written under the shared
+    checkpoint folder and returned as read back.
+    """
+    long = base_long if base_long is not None else materialized_block_features(spark, data_dir)
+    names = [r["feature"] for r in spark.read.parquet(f"{run_dir}/features").orderBy("position").collect()]
+    panel = clean_panel(spark, data_dir)
+    keys = panel.filter(F.col("split") == "test").select(S.key).distinct()
+    rows = models.to_vectors(long.join(keys, S.key, "left_semi"), names)
+    out = work_dir(spark, "predictions")
+    models.average_folds(rows, run_dir, K, skip_missing=skip_missing).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def append_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwise.operators import folds, metrics, models
+from panelwise.plans import training
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,16 @@ def test_trees_train_past_a_round_that_got_worse(spark):
     assert abs(model.evaluateEachIteration(valid)[-1] - losses[best]) < 1e-9
     worse = [i for i in range(1, len(losses)) if losses[i] > losses[i - 1]]
     assert worse and worse[0] < len(losses) - 1
+
+
+def test_saved_run_scores_as_it_did(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    base = training.materialized_block_features(spark, folder)
+    run = training.gbt_run(spark, folder, max_iter=2, base_long=base)
+    # A feature that the run never saw comes first by name and must not shift the others.
+    new = base.select("customer_ID").distinct().select("customer_ID", F.lit("A_new").alias("feature"), F.lit(5.0).alias("value"))
+    again = training.score_saved_folds(spark, folder, run.run_dir, base_long=base.unionByName(new))
+    own, scored = (dict(df.select("customer_ID", "prediction").collect()) for df in (run.test, again))
+    assert own and scored == pytest.approx(own)
+    names = base.select("feature").distinct().count()
+    assert training.importance_summary(spark, run.run_dir).count() == names
