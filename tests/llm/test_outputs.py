@@ -93,3 +93,26 @@ def test_shards_are_even_and_keep_links(spark, odd_docs, no_docs):
     odd = sharding.balanced_shards(odd_docs, links, 5).toPandas()
     assert sorted(odd.groupby("shard").size()) == [2, 2, 2, 3, 3]
     assert sharding.balanced_shards(no_docs, links.limit(0), 5).count() == 0
+
+
+def test_large_groups_stay_whole_while_a_shard_has_room(spark):
+    # Four shards of 100 places: six groups that only fit if each goes where there is room for all of it.
+    sizes = [100, 60, 60, 50, 50, 40]
+    links = spark.createDataFrame([(100 * g + i, g) for g, n in enumerate(sizes) for i in range(n)], "item long, hub long")
+    docs = links.selectExpr("item AS doc_id").union(spark.range(10_000, 10_040))
+    got = sharding.balanced_shards(docs, links, 4).toPandas()
+    assert set(got.groupby("shard").size()) == {100}
+    linked = got[got["doc_id"] < 10_000]
+    assert set(linked.groupby(linked["doc_id"] // 100)["shard"].nunique()) == {1}
+    # A group larger than a shard fills whole shards before it is cut.
+    links = spark.range(250).selectExpr("id AS item", "0 AS hub")
+    got = sharding.balanced_shards(spark.range(400).selectExpr("id AS doc_id"), links, 4).toPandas()
+    assert sorted(got[got["doc_id"] < 250].groupby("shard").size()) == [50, 100, 100]
+
+
+def test_crowded_bundles_of_small_groups_are_cut_between_groups():
+    group = lambda unit, n, alone: {"unit": unit, "n": n, "shard": 0, "alone": alone}
+    groups = [group(1, 5, False), group(2, 8, True), group(3, 12, True)]
+    assert sharding._places(groups, [10, 9], False) == [(3, 0, 10, 0, True), (2, 0, 8, 1, False), (3, 10, 11, 1, True)]
+    assert sharding._places([group(1, 5, False)], [4, 9], False) == []
+    assert sharding._places([group(1, 5, False)], [4, 9], True) == [(1, 0, 5, 1, False)]
