@@ -10,14 +10,14 @@ stranger than the texts it was calibrated on is rejected.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm.common import table
+from panelwise.llm.common import table, written
 
 #: Bits of a character's hash; runs of up to five characters fit in 63 bits.
 BITS = 12
@@ -93,33 +93,36 @@ class Models:
         return total / max(n, 1) / np.log(2), n
 
 
-def estimate(languages: list[str], keys: np.ndarray, counts: np.ndarray, order: int) -> Models:
-    """Models from the counts (runs x languages) of the longest runs.  Shorter
-    runs count the different characters seen before them."""
-    levels = [(keys, counts.astype(np.float64))]
-    for level in range(order - 1, 0, -1):
-        longer, n = levels[-1]
-        short, at = np.unique(longer & ((1 << BITS * level) - 1), return_inverse=True)
-        kinds = np.zeros((len(short), len(languages)))
-        np.add.at(kinds, at, n > 0)
-        levels.append((short, kinds))
-    levels.reverse()
-    models = Models(languages, order, [], [], [], [])
-    for level, (runs_, n) in enumerate(levels):
-        once, twice = (n == 1).sum(0), (n == 2).sum(0)
-        discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-        before, at = np.unique(runs_ >> BITS, return_inverse=True)
-        total, kinds = np.zeros((len(before), len(languages))), np.zeros((len(before), len(languages)))
-        np.add.at(total, at, n)
-        np.add.at(kinds, at, n > 0)
-        rest = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1)
+def estimate(languages: list[str], levels: list[dict[str, np.ndarray]], discounts: np.ndarray) -> Models:
+    """Models from the kept runs of each length, the shortest first.
+
+    A level has, for each kept run of a language, its ``language`` (by number),
+    ``run``, count ``n`` and the ``total`` count of all runs with the same
+    context.  ``discounts`` (lengths x languages) are subtracted from the counts.
+    What the discounts and the runs left out take of a total goes to the shorter
+    run, so probabilities after a context add up to one.
+    """
+    models = Models(languages, len(levels), [], [], [], [])
+    for level, found in enumerate(levels):
+        runs_, at = np.unique(found["run"], return_inverse=True)
+        if not len(runs_):
+            runs_ = np.full(1, GAP, np.int64)
+        n = np.zeros((len(runs_), len(languages)))
+        n[at, found["language"]] = found["n"]
+        before, of = np.unique(runs_ >> BITS, return_inverse=True)
+        total = np.zeros((len(before), len(languages)))
+        total[of[at], found["language"]] = found["total"]
+        own = np.maximum(n - discounts[level], 0)
+        rest = total.copy()
+        np.subtract.at(rest, of, own)
+        total = np.maximum(total, 1)
+        rest = np.where(rest > 0, rest / total, 1)
         if level:
             shorter = np.exp(models.logs[-1][np.searchsorted(models.keys[-1], runs_ & ((1 << BITS * level) - 1))])
         else:
             shorter = 1 / (1 << BITS)
-        p = np.maximum(n - discount, 0) / np.maximum(total, 1)[at] + rest[at] * shorter
         models.keys.append(runs_)
-        models.logs.append(np.log(p).astype(np.float32))
+        models.logs.append(np.log(own / total[of] + rest[of] * shorter).astype(np.float32))
         models.contexts.append(before)
         models.weights.append(np.log(rest).astype(np.float32))
     return models
@@ -144,36 +147,58 @@ def _counted(order: int):
     return count
 
 
-def train(docs: DataFrame, order: int = 4, least_share: float = 1e-6, calibrate: int = 2000, slack: float = 0.5,
+def _levels(counts: DataFrame, order: int) -> list[DataFrame]:
+    """Runs of 1 to ``order`` characters as (``language``, ``run``, ``seen``,
+    ``n``), from the counts of the longest.  ``seen`` is how often a run occurs;
+    ``n`` is the same for the longest runs, and for shorter ones the number of
+    different characters seen before them."""
+    levels = [written(counts.withColumn("seen", F.col("n")), "runs")]
+    for level in range(order - 1, 0, -1):
+        short = F.col("run").bitwiseAND(F.lit((1 << BITS * level) - 1))
+        levels.append(written(levels[-1].groupBy("language", short.alias("run")).agg(
+            F.sum("seen").alias("seen"), F.count(F.lit(1)).alias("n")), "runs"))
+    return levels[::-1]
+
+
+def train(docs: DataFrame, order: int = 4, whole: int = 1_000_000, calibrate: int = 2000, slack: float = 0.5,
           id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> Models:
     """Fit one model per value of ``language_col`` on all ``docs`` that have one.
 
-    Runs are counted over every document.  Those making up less than
-    ``least_share`` of a language's runs are left to the shorter ones, which
-    bounds its model by 1 / ``least_share`` entries.  A language's limit is
-    found on at most ``calibrate`` of the documents, drawn by id: the highest
-    cross-entropy among them, without the strangest hundredth, and ``slack`` of
-    the way from there to a text of random letters.
+    Runs are counted over every document, and discounts and the totals of
+    contexts come from all of them.  The model keeps every run of a language with
+    up to ``whole`` characters; of one with k times as many it keeps those seen
+    at least sqrt(k) times, so it grows with the text, but more slowly.  A
+    language's limit is found on at most ``calibrate`` of the documents, drawn by
+    id: the highest cross-entropy among them, without the strangest hundredth,
+    and ``slack`` of the way from there to a text of random letters.
     """
     docs = docs.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(language_col).cast("string").alias("language"), F.col(text_col).alias("text"))
-    counts = docs.select("language", "text").mapInArrow(_counted(order), "language string, run long, n long").groupBy(
-        "language", "run").agg(F.sum("n").alias("n"))
     totals = {r["language"]: r["n"] for r in docs.groupBy("language").agg(
         F.sum(F.char_length("text")).alias("n")).collect()}
     if not totals:
         raise ValueError("no labelled text to learn from")
     languages = sorted(totals)
     number = F.create_map(*[F.lit(x) for p in enumerate(languages) for x in reversed(p)])
-    least = F.array(*[F.lit(least_share * (totals[x] or 0)) for x in languages])
-    table_ = counts.select(number[F.col("language")].alias("language"), "run", "n").where(
-        F.col("n") >= F.get(least, F.col("language"))).toPandas()
-    keys, at = np.unique(table_["run"].to_numpy(np.int64), return_inverse=True)
-    if not len(keys):
-        keys = np.full(1, GAP, np.int64)
-    n = np.zeros((len(keys), len(languages)), np.int64)
-    n[at, table_["language"].to_numpy(np.int64)] = table_["n"]
-    models = estimate(languages, keys, n, order)
+    counts = docs.select("language", "text").mapInArrow(_counted(order), "language string, run long, n long").groupBy(
+        number[F.col("language")].alias("language"), "run").agg(F.sum("n").alias("n"))
+    levels = _levels(counts, order)
+    rare = reduce(DataFrame.unionByName, [
+        runs_.groupBy("language").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+        .withColumn("level", F.lit(level)) for level, runs_ in enumerate(levels)])
+    discounts = np.full((order, len(languages)), 0.1)
+    for r in rare.collect():
+        discounts[r["level"], r["language"]] = np.clip(r["once"] / max(r["once"] + 2 * r["twice"], 1), 0.1, 0.9)
+    # A run's end occurs at least as often as the run, so it is kept as well.
+    least = F.array(*[F.lit(float(np.sqrt(totals[x] / whole))) for x in languages])
+    context = F.shiftright("run", BITS).alias("context")
+    kept = []
+    for runs_ in levels:
+        total = runs_.groupBy("language", context).agg(F.sum("n").alias("total"))
+        found = runs_.where(F.col("seen") >= F.get(least, F.col("language"))).select("language", "run", "n", context).join(
+            total, ["language", "context"]).select("language", "run", "n", "total").toArrow()
+        kept.append({c: found.column(c).to_numpy() for c in found.column_names})
+    models = estimate(languages, kept, discounts)
     sample = docs.orderBy(F.xxhash64("id"), "id").limit(calibrate).select("language", "text").toPandas()
     own = [[] for _ in languages]
     for language, text in zip(sample["language"], sample["text"]):

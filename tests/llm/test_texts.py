@@ -54,6 +54,29 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
         assert np.allclose(np.exp(models.log_probabilities(every, level).astype(float)).sum(0), 1, atol=1e-3)
 
 
+def test_language_statistics_include_the_runs_left_out(spark):
+    rng = np.random.default_rng(3)
+    text = lambda: " ".join("".join(rng.choice(list("aaaabbbccdefghijklmnop"), 4)) for _ in range(100))
+    docs = spark.createDataFrame([(i, text(), "xx") for i in range(60)], "doc_id long, text string, lang string")
+    full, less = language.train(docs), language.train(docs, whole=2000)
+    top = full.order - 1
+    assert 100 < len(less.keys[top]) < len(full.keys[top]) / 2
+    seen = np.concatenate([language.runs(r["text"], full.order) for r in docs.collect()])
+    keys, n = np.unique(seen, return_counts=True)
+    discount = (n == 1).sum() / ((n == 1).sum() + 2 * (n == 2).sum())
+    assert discount > 0.2
+    for run in less.keys[top][::50]:
+        context = run >> language.BITS
+        shorter = less.log_probabilities(np.array([run & ((1 << language.BITS * top) - 1)]), top - 1)[0, 0]
+        kept = np.isin(keys, less.keys[top]) & (keys >> language.BITS == context)
+        total = n[keys >> language.BITS == context].sum()
+        rest = 1 - (n[kept] - discount).sum() / total
+        want = (n[keys == run][0] - discount) / total + rest * np.exp(shorter)
+        assert np.isclose(np.exp(less.log_probabilities(np.array([run]))[0, 0]), want, rtol=1e-3)
+        every = context << language.BITS | np.arange(1 << language.BITS)
+        assert np.isclose(np.exp(less.log_probabilities(every).astype(float)).sum(), 1, atol=1e-3)
+
+
 def test_trees_learn_and_walk_alike():
     rng = np.random.default_rng(2)
     x = rng.random((3000, 4)).astype(np.float32)
