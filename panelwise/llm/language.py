@@ -147,6 +147,20 @@ def _counted(order: int):
     return count
 
 
+def _own_bits(sent):
+    """Bits per character of each text with letters under its own language's model."""
+    def score(batches):
+        models = sent.value
+        for batch in batches:
+            rows = [(k, *models.bits(text.as_py()[:CHUNK])) for k, text in zip(batch.column(0).to_pylist(), batch.column(1))]
+            rows = [(k, float(bits[k])) for k, bits, n in rows if n]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.float64())],
+                ["language", "bits"])
+
+    return score
+
+
 def _levels(counts: DataFrame, order: int) -> list[DataFrame]:
     """Runs of 1 to ``order`` characters as (``language``, ``run``, ``seen``,
     ``n``), from the counts of the longest.  ``seen`` is how often a run occurs;
@@ -168,16 +182,16 @@ def train(docs: DataFrame, order: int = 4, whole: int = 1_000_000, calibrate: in
     contexts come from all of them.  The model keeps every run of a language with
     up to ``whole`` characters; of one with k times as many it keeps those seen
     at least sqrt(k) times, so it grows with the text, but more slowly.  A
-    language's limit is found on at most ``calibrate`` of the documents, drawn by
-    id: the highest cross-entropy among them, without the strangest hundredth,
-    and ``slack`` of the way from there to a text of random letters.
+    language's limit is found on about ``calibrate`` of its own documents, or all
+    if it has fewer: the highest cross-entropy among them, without the strangest
+    hundredth, and ``slack`` of the way from there to a text of random letters.
     """
     docs = docs.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(language_col).cast("string").alias("language"), F.col(text_col).alias("text"))
-    totals = {r["language"]: r["n"] for r in docs.groupBy("language").agg(
-        F.sum(F.char_length("text")).alias("n")).collect()}
-    if not totals:
+    found = docs.groupBy("language").agg(F.sum(F.char_length("text")).alias("n"), F.count(F.lit(1)).alias("docs")).collect()
+    if not found:
         raise ValueError("no labelled text to learn from")
+    totals, sizes = ({r["language"]: r[c] for r in found} for c in ("n", "docs"))
     languages = sorted(totals)
     number = F.create_map(*[F.lit(x) for p in enumerate(languages) for x in reversed(p)])
     counts = docs.select("language", "text").mapInArrow(_counted(order), "language string, run long, n long").groupBy(
@@ -199,12 +213,13 @@ def train(docs: DataFrame, order: int = 4, whole: int = 1_000_000, calibrate: in
             total, ["language", "context"]).select("language", "run", "n", "total").toArrow()
         kept.append({c: found.column(c).to_numpy() for c in found.column_names})
     models = estimate(languages, kept, discounts)
-    sample = docs.orderBy(F.xxhash64("id"), "id").limit(calibrate).select("language", "text").toPandas()
+    drawn = F.array(*[F.lit(min(1.0, calibrate / sizes[x])) for x in languages])
+    chance = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / (1 << 30)
+    sample = docs.withColumn("language", number[F.col("language")]).where(chance < F.get(drawn, F.col("language")))
     own = [[] for _ in languages]
-    for language, text in zip(sample["language"], sample["text"]):
-        bits, size = models.bits(text[:CHUNK])
-        if size:
-            own[languages.index(language)].append(bits[languages.index(language)])
+    for r in sample.select("language", "text").mapInArrow(
+            _own_bits(docs.sparkSession.sparkContext.broadcast(models)), "language int, bits double").collect():
+        own[r["language"]].append(r["bits"])
     letters = [chr(c) for c in range(97, 123)]
     noise = models.bits("".join(np.random.default_rng(0).choice([*letters, " "], 20_000)))[0]
     usual = np.array([np.quantile(b, 0.99) if b else 0.0 for b in own])

@@ -77,6 +77,18 @@ def test_language_statistics_include_the_runs_left_out(spark):
         assert np.isclose(np.exp(less.log_probabilities(every).astype(float)).sum(), 1, atol=1e-3)
 
 
+def test_rare_languages_have_limits_of_their_own(spark):
+    rng = np.random.default_rng(5)
+    parts = {"xx": ["ka", "to", "mi", "ru", "sen"], "yy": list("bcdfghjklmnpqrstvwxz")}
+    text = lambda p: " ".join("".join(rng.choice(p, 3)) for _ in range(30))
+    rows = [(i, text(parts[k]), k) for i in range(600) for k in ["yy" if i % 100 == 0 else "xx"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = language.train(docs, calibrate=6)
+    own = [models.bits(t)[0][1] for _, t, k in rows if k == "yy"]
+    assert models.limits[1] >= np.quantile(own, 0.99) - 1e-6
+    assert not any(r["rejected"] for r in language.identify(docs.where("lang = 'yy'"), models).collect())
+
+
 def test_trees_learn_and_walk_alike():
     rng = np.random.default_rng(2)
     x = rng.random((3000, 4)).astype(np.float32)
