@@ -7,7 +7,7 @@ bad codes and non-finite readings; sf0.01 is the plain sample.
 import pytest
 
 from helpers import assert_same, duck
-from panelwise.plans import evaluation, exchange, history, ingest, monitoring, training
+from panelwise.plans import binning, evaluation, exchange, history, ingest, monitoring, training
 
 QUANTIZED_STD = {"std": 1}
 CASES = [
@@ -91,3 +91,11 @@ def test_customer_features_hold_every_block(spark, odd):
         both = block.merge(got, on=["customer_ID", "feature"])
         assert len(both) == len(block)
         assert (both[stat].astype(float).fillna(-7) == both["value"].fillna(-7)).all()
+
+
+def test_binned_customer_table_holds_category_blocks(spark, odd):
+    got = binning.binned_wide_table(spark, odd).toPandas()
+    assert not got.duplicated(["customer_ID", "feature"]).any() and got["scaled"].between(0, 1).all()
+    names = set(got["feature"])
+    assert {"P_2_mean", "ym_rank_P_2_mean", "B_30_nunique", "last3_B_30_nunique"} <= names
+    assert any(n.startswith("oneHot_D_63_") for n in names) and any(n.startswith("last3_oneHot_D_63_") for n in names)
