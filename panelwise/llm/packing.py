@@ -74,6 +74,7 @@ class Encoder:
         if merged != sorted(merged):
             raise ValueError(f"{path} does not number its tokens in the order of its merges")
         ranks = {bytes(map(value.__getitem__, t)): i for t, i in model["vocab"].items() if t not in self.added}
+        self.tokens = {i: t for t, i in ranks.items()}
         self.encode = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known = _Known(self.encode, remember)
 
