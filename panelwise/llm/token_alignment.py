@@ -23,18 +23,24 @@ from pyspark.sql import functions as F
 from panelwise.llm.common import table, written
 from panelwise.llm.packing import Encoder
 
-#: Characters of text that a task aligns at once.
+#: Characters of text, or links, that a task works on at once.
 SLICE = 1 << 20
 
 
+def _written(pieces: list[bytes], last: str) -> tuple[np.ndarray, list[bytes]]:
+    """Length of each token, and its id followed by a comma or by ``last``."""
+    return np.array([len(p) for p in pieces]), [f"{i}{mark}".encode() for i in range(len(pieces)) for mark in (",", last)]
+
+
 class Bytes:
     """Ids and bytes of the tokens of a byte-level vocabulary (A)."""
 
     def __init__(self, path: str):
-        self.encoder = Encoder(path)
+        self.encoder = Encoder(path, remember=100_000)
         self.encoder.added = []  # special tokens' strings inside a text are text
         token = self.encoder.tokens
         self.pieces = [token.get(i, b"") for i in range(max(token) + 1)]
+        self.lengths, self.marked = _written(self.pieces, "|")
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(self.encoder(" " + t), "<u4").astype(np.int32) for t in texts]
@@ -50,6 +56,7 @@ class Pieces:
         self.pieces = [
             bytes([int(piece(i)[3:-1], 16)]) if self.model.is_byte(i) else piece(i).replace("▁", " ").encode()
             for i in range(self.model.get_piece_size())]
+        self.lengths, self.marked = _written(self.pieces, ";")
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(ids, np.int32) for ids in self.model.encode(texts, num_threads=1)]
@@ -72,12 +79,12 @@ def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
         point = further
 
 
-def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(values))
 
 
 def _aligned(texts: list[str], a: Bytes, b: Pieces) -> list[pa.Array]:
-    """``groups``, ``link_a`` and ``link_b`` of each text."""
+    """``n_a``, ``n_b``, ``n_groups``, ``groups``, ``link_a`` and ``link_b`` of each text."""
     ids_a, ids_b = [], []
     for text, x, y in zip(texts, a(texts), b(texts)):
         whole = (" " + text).encode()
@@ -86,33 +93,38 @@ def _aligned(texts: list[str], a: Bytes, b: Pieces) -> list[pa.Array]:
         ids_b.append(y if same else y[:0])
     sizes_a, sizes_b = (np.array([len(i) for i in ids]) for ids in (ids_a, ids_b))
     all_a, all_b = np.concatenate(ids_a), np.concatenate(ids_b)
-    ends_a, ends_b = (np.cumsum(np.array([len(p) for p in v.pieces])[ids]) for v, ids in ((a, all_a), (b, all_b)))
+    ends_a, ends_b = np.cumsum(a.lengths[all_a]), np.cumsum(b.lengths[all_b])
     last = last_of_group(ends_a, ends_b)
-    closes = np.bincount(last, minlength=len(all_b)) > 0
-    group, groups = (np.cumsum(closes) - 1)[last], int(closes.sum())
-    members = pa.StructArray.from_arrays([
-        _lists(pa.array(all_a), np.bincount(group[:len(all_a)], minlength=groups)),
-        _lists(pa.array(all_b), np.bincount(group[len(all_a):], minlength=groups))], ["a", "b"])
-    per_text = lambda marks, sizes: np.diff(np.r_[0, np.cumsum(marks)][np.r_[0, np.cumsum(sizes)]])
+    closes = np.zeros(len(all_b), bool)
+    closes[last] = True
+    per_text = np.diff(np.r_[0, np.cumsum(closes)][np.r_[0, np.cumsum(sizes_b)]])
+    # Written out, a group's A ids stand before its B ids; the last of either has its own mark.
+    last_a, last_b = last[:len(all_a)], last[len(all_a):]
+    order = np.argsort(np.r_[last_a, last_b], kind="stable")
+    marked = np.r_[2 * all_a + (np.diff(last_a, append=-1) != 0), len(a.marked) + 2 * all_b + closes][order]
+    names, ends = (a.marked + b.marked).__getitem__, np.cumsum(sizes_a + sizes_b)
+    groups = [b"".join(map(names, part.tolist()))[:-1] for part in np.split(marked, ends[:-1])]
     # Each stretch between two neighbouring ends, of either kind, is the overlap of one pair.
-    cuts = np.union1d(ends_a, ends_b)
-    at_a, at_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
-    n_groups = per_text(closes, sizes_b)
-    n_links = sizes_a + sizes_b - n_groups
-    return [_lists(members, n_groups), _lists(pa.array(all_a[at_a]), n_links), _lists(pa.array(all_b[at_b]), n_links)]
+    cuts = np.sort(np.r_[ends_a, ends_b[~closes]], kind="stable")
+    links = sizes_a + sizes_b - per_text
+    return [pa.array(sizes_a), pa.array(sizes_b), pa.array(per_text), pa.array(groups, pa.binary()).cast(pa.string()),
+            _lists(all_a[np.searchsorted(ends_a, cuts)], links), _lists(all_b[np.searchsorted(ends_b, cuts)], links)]
 
 
 def align(docs: DataFrame, bytes_path: str, pieces_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align the tokens of a byte-level vocabulary (A) and a sentence-piece
     model (B) over a space followed by each text.
 
-    Both files must be readable on every executor.  Returns the id, ``groups`` (A
-    and B ids that stand for the same bytes, in order) and ``link_a`` and
-    ``link_b``, the ids of every pair of tokens that overlap.  All are empty if the
-    text is null or empty, or if either kind's tokens don't spell it.  Repeated
-    rows are aligned as often as given; other columns are ignored.
+    Both files must be readable on every executor.  Returns the id, the numbers of
+    tokens ``n_a`` and ``n_b`` and of groups ``n_groups``, ``groups`` (text such as
+    ``5,9|7;3|2,4``: the A and B ids that stand for the same bytes, in order), and
+    ``link_a`` and ``link_b``, the ids of every pair of tokens that overlap.  A text
+    that is null or empty, or that either kind's tokens don't spell, has no tokens.
+    Repeated rows are aligned as often as given; other columns are ignored.
     """
 
+    names = ["_id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"]
+
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         a, b = Bytes(bytes_path), Pieces(pieces_path)
@@ -123,13 +135,12 @@ def align(docs: DataFrame, bytes_path: str, pieces_path: str, id_col: str = "doc
                 held += len(texts[-1])
                 if held >= SLICE or at == batch.num_rows:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, at - first), *_aligned(texts, a, b)], ["_id", "groups", "link_a", "link_b"])
+                        [batch.column(0).slice(first, at - first), *_aligned(texts, a, b)], names)
                     first, texts, held = at, [], 0
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        cut, f"_id {kind}, groups array<struct<a: array<int>, b: array<int>>>, link_a array<int>, link_b array<int>",
-    ).withColumnRenamed("_id", id_col)
+        cut, f"_id {kind}, n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>").withColumnRenamed("_id", id_col)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -172,15 +183,17 @@ def _look_up(sent):
         pair, n, best = sent.value
         for batch in batches:
             *kept, a, b = batch.columns
-            wanted = (a.flatten().to_numpy().astype(np.int64) << 32) + b.flatten().to_numpy()
-            at = np.minimum(np.searchsorted(pair, wanted), max(len(pair) - 1, 0))
-            known = pair[at] == wanted if len(pair) else np.zeros(len(wanted), bool)
-            ends = np.r_[0, np.cumsum(a.value_lengths().to_numpy())]
-            total = lambda values: pa.array(np.diff(np.r_[0, np.cumsum(values)][ends]).astype(np.int64))
-            found = at[known]
-            counts, bests = np.zeros(len(wanted), np.int64), np.zeros(len(wanted), np.int64)
-            counts[known], bests[known] = n[found], best[found]
-            yield pa.RecordBatch.from_arrays([*kept, total(bests), total(counts)], [*batch.schema.names[:-2], "n_best", "count_sum"])
+            ends, bests, counts = a.offsets.to_numpy(), np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+            for first in range(ends[0], ends[-1], SLICE):
+                last = min(first + SLICE, ends[-1])
+                wanted = (a.values[first:last].to_numpy().astype(np.int64) << 32) + b.values[first:last].to_numpy()
+                at = np.minimum(np.searchsorted(pair, wanted), max(len(pair) - 1, 0))
+                known = np.flatnonzero(pair[at] == wanted) if len(pair) else at[:0]
+                row = np.searchsorted(ends, first + known, "right") - 1
+                np.add.at(bests, row, best[at[known]])
+                np.add.at(counts, row, n[at[known]])
+            yield pa.RecordBatch.from_arrays(
+                [*kept, pa.array(bests), pa.array(counts)], [*batch.schema.names[:-2], "n_best", "count_sum"])
 
     return look_up
 
@@ -195,14 +208,10 @@ def aligned_documents(spark: SparkSession, folder: str, bytes_path: str | None =
     home = os.environ.get("TOKENIZER_DIR", "")
     aligned = align(table(spark, folder, "documents"), bytes_path or os.path.join(home, "byte_bpe_50k.json"),
                     pieces_path or os.path.join(home, "piece_bpe_32k.model"))
-    size = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
-    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
-    spelled = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     kept = written(aligned.select(
-        "doc_id", size("a").alias("n_a"), size("b").alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
-        F.size("link_a").cast("long").alias("n_links"), "link_a", "link_b",
-        F.when(F.size("groups") > 0, F.sha2(spelled.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
-        F.monotonically_increasing_id().alias("row")), "aligned")
+        "doc_id", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"), "link_a", "link_b",
+        digest.alias("groups_sha256"), F.monotonically_increasing_id().alias("row")), "aligned")
     named = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
     return score_links(kept, written(link_counts(kept), "best-links"), [*named, "groups_sha256", "row"]).select(
         *named, "n_best", "count_sum", "groups_sha256")

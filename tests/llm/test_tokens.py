@@ -51,6 +51,10 @@ def step_by_step(texts, paths):
             for k, (groups, links) in found.items()}
 
 
+def spelled(groups):
+    return ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups)
+
+
 def test_pointers_reach_the_last_token_of_a_group():
     # Bytes 0-9 cut at 2, 5, 6, 9 and at 3, 6, 8, 9: both end at 6 and 9.
     last = token_alignment.last_of_group(np.array([2, 5, 6, 9]), np.array([3, 6, 8, 9]))
@@ -62,7 +66,6 @@ def test_pointers_reach_the_last_token_of_a_group():
 def test_documents_align_as_step_by_step(spark, sf001, paths):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     expected = step_by_step(docs, paths)
-    spelled = lambda groups: ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups)
     got = token_alignment.aligned_documents(spark, sf001).collect()
     assert len(got) == len(docs)
     for row in got:
@@ -79,7 +82,9 @@ def test_odd_texts_and_small_blocks(spark, odd_docs, no_docs, paths):
     expected = step_by_step(docs.collect(), paths)
     for row in aligned.collect():
         groups, links, _, _ = expected[row["doc_id"]]
-        assert [(g["a"], g["b"]) for g in row["groups"]] == groups
+        assert row["groups"] == spelled(groups)
+        assert (row["n_a"], row["n_b"], row["n_groups"]) == (
+            sum(len(g[0]) for g in groups), sum(len(g[1]) for g in groups), len(groups))
         assert list(zip(row["link_a"], row["link_b"])) == links
     assert not expected[21][0] and expected[20][0] and expected[22][0]
     counts = token_alignment.link_counts(aligned)
