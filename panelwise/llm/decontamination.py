@@ -20,6 +20,8 @@ from panelwise.llm.common import table
 
 #: Words of a text in UTF-8 with A-Z lower-cased: digits, a-z and everything beyond ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: Bytes of text that a task searches at once.
+SLICE = 2 << 20
 MATCH = "array<struct<item_id: string, item_start: int, start: long, length: int>>"
 
 
@@ -164,29 +166,38 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_c
                         F.array_sort(F.array_distinct("items")).alias("items"), "matches")
 
 
+def _slices(batch: pa.RecordBatch):
+    """Parts of ``batch`` that hold about SLICE bytes in column 1, one row at least."""
+    first, held = 0, 0
+    for at, text in enumerate(batch.column(1), 1):
+        held += len(text.as_buffer())
+        if held >= SLICE or at == batch.num_rows:
+            yield batch.slice(first, at - first)
+            first, held = at, 0
+
+
 def _search(sent):
+    keys = ["item_id", "item_start", "start", "length"]
+    kinds = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct(
+        [("item_id", pa.string()), ("item_start", pa.int32()), ("start", pa.int64()), ("length", pa.int32())]))]
+
     def search(batches):
         bench = sent.value
         known = bench.words.get
-        for batch in batches:
-            texts = [[known(w, 0) for w in WORD.findall(t.as_py().lower())] for t in batch.column(1)]
-            counts = np.array([len(t) for t in texts], np.int64)
+        for part in (p for batch in batches for p in _slices(batch)):
+            texts = [np.array([known(w, 0) for w in WORD.findall(t.as_py().lower())] + [0], np.int64) for t in part.column(1)]
+            counts = np.array([len(t) - 1 for t in texts], np.int64)
             first = np.cumsum(counts + 1) - counts - 1
-            ids = np.concatenate([np.array([*t, 0], np.int64) for t in texts]) if texts else np.zeros(0, np.int64)
-            place, passage, length, every, its = matches(ids, bench)
-            found = [[] for _ in texts]
+            place, passage, length, every, its = matches(np.concatenate(texts), bench)
+            found, items = [[] for _ in texts], [set() for _ in texts]
             for d, p, q, n in zip(np.searchsorted(first, place, "right") - 1, place, passage, length):
                 found[d].append((*bench.places[q], int(p - first[d]), int(n)))
-            items = [set() for _ in texts]
             pairs = np.unique(np.c_[np.searchsorted(first, every, "right") - 1, its], axis=0)
             for d, q in pairs.tolist():
                 items[d].update(bench.items[q])
-            keys = ["item_id", "item_start", "start", "length"]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(counts), pa.array([sorted(i) for i in items], pa.list_(pa.string())),
-                pa.array([[dict(zip(keys, m)) for m in f] for f in found], pa.list_(pa.struct(
-                    [("item_id", pa.string()), ("item_start", pa.int32()), ("start", pa.int64()), ("length", pa.int32())]))),
-            ], ["_id", "n_words", "items", "matches"])
+            values = counts, [sorted(i) for i in items], [[dict(zip(keys, m)) for m in f] for f in found]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *map(pa.array, values, kinds)], ["_id", "n_words", "items", "matches"])
 
     return search
 

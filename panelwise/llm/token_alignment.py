@@ -13,6 +13,8 @@ shows which id of one vocabulary stands for which of the other.
 from __future__ import annotations
 
 import os
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 from panelwise.llm.common import table, written
 from panelwise.llm.packing import Encoder
 
-#: Characters of text, or links, that a task works on at once.
-SLICE = 1 << 20
+#: Characters of text that a task works on at once, and words whose alignment it remembers.
+SLICE, REMEMBER = 1 << 20, 200_000
+#: Both tokenizers end a token before a space that stands between two words.
+BETWEEN = re.compile(r"(?<=[^ ]) (?=\S)")
 
 
 def _written(pieces: list[bytes], last: str) -> tuple[np.ndarray, list[bytes]]:
@@ -36,14 +40,23 @@ class Bytes:
     """Ids and bytes of the tokens of a byte-level vocabulary (A)."""
 
     def __init__(self, path: str):
-        self.encoder = Encoder(path, remember=100_000)
-        self.encoder.added = []  # special tokens' strings inside a text are text
-        token = self.encoder.tokens
+        encoder = Encoder(path)
+        self.encode, token = encoder.encode, encoder.tokens
         self.pieces = [token.get(i, b"") for i in range(max(token) + 1)]
         self.lengths, self.marked = _written(self.pieces, "|")
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(self.encoder(" " + t), "<u4").astype(np.int32) for t in texts]
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a space followed by each word, and their numbers.  Words are
+        encoded together where none but the space between them separates them."""
+        ids, first = [], 0
+        for at in [*(i for i, w in enumerate(words) if w[0].isspace() or w[-1].isspace()), len(words)]:
+            for run in (words[first:at], words[at:at + 1]):
+                if run:
+                    ids += self.encode(" " + " ".join(run))
+            first = at + 1
+        ids = np.array(ids, np.int32)
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right"), prepend=0)
 
 
 class Pieces:
@@ -56,10 +69,22 @@ class Pieces:
         self.pieces = [
             bytes([int(piece(i)[3:-1], 16)]) if self.model.is_byte(i) else piece(i).replace("▁", " ").encode()
             for i in range(self.model.get_piece_size())]
+        if any(re.search(b"[^ ] ", p) for p in self.pieces):
+            raise ValueError(f"{path} has tokens that go on after a space")
         self.lengths, self.marked = _written(self.pieces, ";")
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int32) for ids in self.model.encode(texts, num_threads=1)]
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = self.model.encode(words, num_threads=1)
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.array([len(i) for i in ids])
+
+
+def _unlike(ids: np.ndarray, sizes: np.ndarray, pieces: list[bytes], words: list[str]) -> list[int]:
+    """Words, by position, that the tokens don't spell."""
+    spelt = [pieces[i] for i in ids.tolist()]
+    if b"".join(spelt) == "".join(" " + w for w in words).encode():
+        return []
+    ends = np.r_[0, np.cumsum(sizes)].tolist()
+    return [i for i, w in enumerate(words) if b"".join(spelt[ends[i]:ends[i + 1]]) != (" " + w).encode()]
 
 
 def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -79,36 +104,53 @@ def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
         point = further
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(values))
-
-
-def _aligned(texts: list[str], a: Bytes, b: Pieces) -> list[pa.Array]:
-    """``n_a``, ``n_b``, ``n_groups``, ``groups``, ``link_a`` and ``link_b`` of each text."""
-    ids_a, ids_b = [], []
-    for text, x, y in zip(texts, a(texts), b(texts)):
-        whole = (" " + text).encode()
-        same = text and all(b"".join(map(v.pieces.__getitem__, ids.tolist())) == whole for v, ids in ((a, x), (b, y)))
-        ids_a.append(x if same else x[:0])
-        ids_b.append(y if same else y[:0])
-    sizes_a, sizes_b = (np.array([len(i) for i in ids]) for ids in (ids_a, ids_b))
-    all_a, all_b = np.concatenate(ids_a), np.concatenate(ids_b)
+def align_words(words: list[str], a: Bytes, b: Pieces) -> list[tuple[int, int, int, bytes, bytes, bytes]]:
+    """For a space followed by each word: the numbers of A tokens, B tokens and
+    groups, the groups, and the linked A and B ids (32-bit).  All are empty for a
+    word that either kind's tokens don't spell."""
+    (all_a, sizes_a), (all_b, sizes_b) = a(words), b(words)
+    if bad := {*_unlike(all_a, sizes_a, a.pieces, words), *_unlike(all_b, sizes_b, b.pieces, words)}:
+        good = np.array([i not in bad for i in range(len(words))])
+        all_a, all_b = all_a[np.repeat(good, sizes_a)], all_b[np.repeat(good, sizes_b)]
+        sizes_a, sizes_b = sizes_a * good, sizes_b * good
     ends_a, ends_b = np.cumsum(a.lengths[all_a]), np.cumsum(b.lengths[all_b])
     last = last_of_group(ends_a, ends_b)
     closes = np.zeros(len(all_b), bool)
     closes[last] = True
-    per_text = np.diff(np.r_[0, np.cumsum(closes)][np.r_[0, np.cumsum(sizes_b)]])
+    n_groups = np.diff(np.r_[0, np.cumsum(closes)][np.r_[0, np.cumsum(sizes_b)]])
     # Written out, a group's A ids stand before its B ids; the last of either has its own mark.
     last_a, last_b = last[:len(all_a)], last[len(all_a):]
     order = np.argsort(np.r_[last_a, last_b], kind="stable")
-    marked = np.r_[2 * all_a + (np.diff(last_a, append=-1) != 0), len(a.marked) + 2 * all_b + closes][order]
-    names, ends = (a.marked + b.marked).__getitem__, np.cumsum(sizes_a + sizes_b)
-    groups = [b"".join(map(names, part.tolist()))[:-1] for part in np.split(marked, ends[:-1])]
+    marked = np.r_[2 * all_a + (np.diff(last_a, append=-1) != 0), len(a.marked) + 2 * all_b + closes][order].tolist()
+    name = (a.marked + b.marked).__getitem__
     # Each stretch between two neighbouring ends, of either kind, is the overlap of one pair.
     cuts = np.sort(np.r_[ends_a, ends_b[~closes]], kind="stable")
-    links = sizes_a + sizes_b - per_text
-    return [pa.array(sizes_a), pa.array(sizes_b), pa.array(per_text), pa.array(groups, pa.binary()).cast(pa.string()),
-            _lists(all_a[np.searchsorted(ends_a, cuts)], links), _lists(all_b[np.searchsorted(ends_b, cuts)], links)]
+    link_a, link_b = (ids[np.searchsorted(ends, cuts)].tobytes() for ids, ends in ((all_a, ends_a), (all_b, ends_b)))
+    found, at, link = [], 0, 0
+    for x, y, n in zip(sizes_a.tolist(), sizes_b.tolist(), n_groups.tolist()):
+        to = link + 4 * (x + y - n)
+        found.append((x, y, n, b"".join(map(name, marked[at:at + x + y])), link_a[link:to], link_b[link:to]))
+        at, link = at + x + y, to
+    return found
+
+
+def _align_texts(texts: list[str], known: dict, a: Bytes, b: Pieces) -> list[pa.Array]:
+    """:func:`align_words` for whole texts; ``known`` remembers words."""
+    cut = [BETWEEN.split(t) if t else [] for t in texts]
+    new = set().union(*cut).difference(known)
+    if len(known) + len(new) > REMEMBER:
+        known.clear()
+        new = set().union(*cut)
+    known.update(zip(new, align_words(list(new), a, b)) if new else ())
+    rows = []
+    for words in cut:
+        x, y, n, groups, link_a, link_b = zip(*map(known.__getitem__, words)) if words else ((0,),) * 3 + ((b"",),) * 3
+        rows.append((sum(x), sum(y), sum(n), b"".join(groups)[:-1], b"".join(link_a), b"".join(link_b))
+                    if all(n) else (0, 0, 0, b"", b"", b""))
+    *sizes, groups, link_a, link_b = zip(*rows)
+    ends = np.r_[0, np.cumsum([len(x) // 4 for x in link_a])].astype(np.int32)
+    links = [pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(x), np.int32))) for x in (link_a, link_b)]
+    return [*(pa.array(x, pa.int64()) for x in sizes), pa.array(groups, pa.binary()).cast(pa.string()), *links]
 
 
 def align(docs: DataFrame, bytes_path: str, pieces_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,7 +169,7 @@ def align(docs: DataFrame, bytes_path: str, pieces_path: str, id_col: str = "doc
 
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        a, b = Bytes(bytes_path), Pieces(pieces_path)
+        a, b, known = Bytes(bytes_path), Pieces(pieces_path), {}
         for batch in batches:
             first, texts, held = 0, [], 0
             for at, text in enumerate(batch.column(1), 1):
@@ -135,7 +177,7 @@ def align(docs: DataFrame, bytes_path: str, pieces_path: str, id_col: str = "doc
                 held += len(texts[-1])
                 if held >= SLICE or at == batch.num_rows:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, at - first), *_aligned(texts, a, b)], names)
+                        [batch.column(0).slice(first, at - first), *_align_texts(texts, known, a, b)], names)
                     first, texts, held = at, [], 0
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -143,59 +185,34 @@ def align(docs: DataFrame, bytes_path: str, pieces_path: str, id_col: str = "doc
         cut, f"_id {kind}, n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>").withColumnRenamed("_id", id_col)
 
 
+def links(aligned: DataFrame, *keep: str) -> DataFrame:
+    """One row per link: ``keep``, ``a`` and ``b``."""
+    return aligned.select(*keep, "link_b", F.posexplode("link_a").alias("at", "a")).select(
+        *keep, "a", F.get("link_b", "at").alias("b"))
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked (``a``, ``b``, ``n``), and whether no
     other A id is linked with the B id more often (``best``)."""
-    pairs = written(
-        aligned.select(F.inline(F.arrays_zip("link_a", "link_b"))).groupBy(F.col("link_a").alias("a"), F.col("link_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n")), "link-counts")
+    pairs = written(links(aligned).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "link-counts")
     most = pairs.groupBy("b").agg(F.max("n").alias("most"))
     return pairs.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def score_links(aligned: DataFrame, counts: DataFrame, keep: list[str], block_pairs: int = 2_000_000) -> DataFrame:
-    """The columns ``keep`` with ``n_best``, the number of a row's links that are
-    their B id's best, and ``count_sum``, the sum of its links' counts.
+def score_links(aligned: DataFrame, counts: DataFrame, key: str, block_pairs: int = 1_000_000) -> DataFrame:
+    """For each value of ``key``, ``n_best``, the number of its links that are their
+    B id's best, and ``count_sum``, the sum of its links' counts.
 
-    ``counts`` (see :func:`link_counts`) is sent to the tasks in blocks of about
-    ``block_pairs`` pairs, 17 bytes each, and links are looked up block by block.
-    Pass written tables, and columns that can be grouped by; rows that are equal in
-    all of them become one.
+    ``counts`` (see :func:`link_counts`; pass a written table) is sent to the tasks
+    in blocks of about ``block_pairs`` pairs, so links need no shuffle.
     """
-    spark = aligned.sparkSession
     blocks = counts.count() // block_pairs + 1
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.select(*keep).schema)
-    parts = None
+    parts = aligned.select(key, F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
     for block in range(blocks):
         mine = counts.where(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)) == block)
-        found = mine.select(F.expr("shiftleft(cast(a AS bigint), 32) + b").alias("pair"), "n", "best").toArrow()
-        pair, n, best = (found.column(c).to_numpy() for c in ("pair", "n", "best"))
-        order = np.argsort(pair)
-        sent = spark.sparkContext.broadcast((pair[order], n[order], best[order]))
-        part = aligned.select(*keep, "link_a", "link_b").mapInArrow(
-            _look_up(sent), f"{kinds}, n_best long, count_sum long")
-        parts = part if parts is None else parts.unionByName(part)
-    return parts.groupBy(*keep).agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-
-
-def _look_up(sent):
-    def look_up(batches):
-        pair, n, best = sent.value
-        for batch in batches:
-            *kept, a, b = batch.columns
-            ends, bests, counts = a.offsets.to_numpy(), np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-            for first in range(ends[0], ends[-1], SLICE):
-                last = min(first + SLICE, ends[-1])
-                wanted = (a.values[first:last].to_numpy().astype(np.int64) << 32) + b.values[first:last].to_numpy()
-                at = np.minimum(np.searchsorted(pair, wanted), max(len(pair) - 1, 0))
-                known = np.flatnonzero(pair[at] == wanted) if len(pair) else at[:0]
-                row = np.searchsorted(ends, first + known, "right") - 1
-                np.add.at(bests, row, best[at[known]])
-                np.add.at(counts, row, n[at[known]])
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(bests), pa.array(counts)], [*batch.schema.names[:-2], "n_best", "count_sum"])
-
-    return look_up
+        parts = parts.unionByName(links(aligned, key).join(F.broadcast(mine), ["a", "b"]).select(
+            key, F.col("best").cast("long").alias("n_best"), F.col("n").alias("count_sum")))
+    return parts.groupBy(key).agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
 def aligned_documents(spark: SparkSession, folder: str, bytes_path: str | None = None,
@@ -212,6 +229,6 @@ def aligned_documents(spark: SparkSession, folder: str, bytes_path: str | None =
     kept = written(aligned.select(
         "doc_id", "n_a", "n_b", "n_groups", F.size("link_a").cast("long").alias("n_links"), "link_a", "link_b",
         digest.alias("groups_sha256"), F.monotonically_increasing_id().alias("row")), "aligned")
-    named = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
-    return score_links(kept, written(link_counts(kept), "best-links"), [*named, "groups_sha256", "row"]).select(
-        *named, "n_best", "count_sum", "groups_sha256")
+    scores = score_links(kept, written(link_counts(kept), "best-links"), "row")
+    return kept.join(scores, "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

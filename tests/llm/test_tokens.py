@@ -88,7 +88,7 @@ def test_odd_texts_and_small_blocks(spark, odd_docs, no_docs, paths):
         assert list(zip(row["link_a"], row["link_b"])) == links
     assert not expected[21][0] and expected[20][0] and expected[22][0]
     counts = token_alignment.link_counts(aligned)
-    scored = token_alignment.score_links(aligned, counts, ["doc_id"], block_pairs=20).collect()
+    scored = token_alignment.score_links(aligned, counts, "doc_id", block_pairs=20).collect()
     assert {r["doc_id"]: (r["n_best"], r["count_sum"]) for r in scored} == {k: v[2:] for k, v in expected.items()}
     empty = token_alignment.align(no_docs, *paths)
-    assert token_alignment.score_links(empty, token_alignment.link_counts(empty), ["doc_id"]).count() == 0
+    assert token_alignment.score_links(empty, token_alignment.link_counts(empty), "doc_id").count() == 0
