@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,7 @@ from panelwise.llm.common import table, written
 from panelwise.llm.packing import Encoder
 
 #: Characters of text that a task works on at once, and words whose alignment it remembers.
-SLICE, REMEMBER = 1 << 20, 200_000
+SLICE, REMEMBER = 1 << 19, 100_000
 #: Both tokenizers end a token before a space that stands between two words.
 BETWEEN = re.compile(r"(?<=[^ ]) (?=\S)")
 
@@ -87,6 +88,12 @@ def _unlike(ids: np.ndarray, sizes: np.ndarray, pieces: list[bytes], words: list
     return [i for i, w in enumerate(words) if b"".join(spelt[ends[i]:ends[i + 1]]) != (" " + w).encode()]
 
 
+@lru_cache(maxsize=1)
+def tokenizers(bytes_path: str, pieces_path: str) -> tuple[Bytes, Pieces]:
+    """Both tokenizers, loaded once per worker process."""
+    return Bytes(bytes_path), Pieces(pieces_path)
+
+
 def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     """For each token, A's and then B's, the B token that ends its group.
 
@@ -169,7 +176,7 @@ def align(docs: DataFrame, bytes_path: str, pieces_path: str, id_col: str = "doc
 
     def cut(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        a, b, known = Bytes(bytes_path), Pieces(pieces_path), {}
+        (a, b), known = tokenizers(bytes_path, pieces_path), {}
         for batch in batches:
             first, texts, held = 0, [], 0
             for at, text in enumerate(batch.column(1), 1):
