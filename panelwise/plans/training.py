@@ -10,6 +10,7 @@ from panelwise.operators import folds as folds_op
 from panelwise.operators import labels as labels_op
 from panelwise.operators import metrics, models, sequences
 from panelwise.operators.categories import fit_vocabulary
+from panelwise.operators.trees import Boosting
 from panelwise.plans import history
 from panelwise.plans.common import clean_panel, feature_panel
 from panelwise.plans.exchange import read_predictions_zip, write_submission
@@ -81,11 +82,10 @@ def customer_model_inputs(spark: SparkSession, data_dir: str, extra_long: DataFr
 
 
 def gbt_run(spark: SparkSession, data_dir: str, name: str = "gbt", extra_long: DataFrame | None = None,
-            max_iter: int = 4500, base_long: DataFrame | None = None):
+            rounds: int = 4500, base_long: DataFrame | None = None):
     train, test, names = customer_model_inputs(spark, data_dir, extra_long, base_long)
     run_dir = work_dir(spark, name)
-    run = models.cross_validate(train, test, lambda f: models.gbt(max_iter=max_iter, seed=42 + f),
-                                run_dir, K)
+    run = models.cross_validate_trees(train, test, Boosting(rounds=rounds), run_dir, K)
     imp = models.split_importances(spark, run_dir, names, K)
     imp.write.mode("overwrite").parquet(f"{run_dir}/importances")
     run.importances = spark.read.parquet(f"{run_dir}/importances")
@@ -159,7 +159,7 @@ def statement_rows(spark: SparkSession, data_dir: str):
     return models.arrays_to_vectors(vec, ["_a"]).drop("_a"), feats
 
 
-def series_score_stacking(spark: SparkSession, data_dir: str, max_iter: int = 4500) -> DataFrame:
+def series_score_stacking(spark: SparkSession, data_dir: str, rounds: int = 4500) -> DataFrame:
     """Score single statements with 5-fold boosted trees (folds by customer),
     then spread each customer's latest 13 statement scores into lag columns.
 
@@ -168,7 +168,6 @@ def series_score_stacking(spark: SparkSession, data_dir: str, max_iter: int = 45
     """
     rows, feats = statement_rows(spark, data_dir)
     f, _ = _population(spark, data_dir)
-    # Statement features are few; trees may look at 70% of them per node.
     row_id = F.concat_ws("#", S.key, F.col("seq").cast("string")).alias("row_id")
     distinct = rows.dropDuplicates([S.key, "seq"])
     train = distinct.join(f, S.key).select(
@@ -176,10 +175,8 @@ def series_score_stacking(spark: SparkSession, data_dir: str, max_iter: int = 45
     )
     test = distinct.filter(F.col("split") == "test").select(row_id, "features")
     run_dir = work_dir(spark, "stacking")
-    run = models.cross_validate(
-        train, test, lambda fo: models.gbt(max_iter=max_iter, seed=42 + fo, feature_subset="0.7"),
-        run_dir, K, key="row_id",
-    )
+    # Statement features are few; each tree may look at 70% of them.
+    run = models.cross_validate_trees(train, test, Boosting(rounds=rounds, features=0.7), run_dir, K, key="row_id")
     imp = models.split_importances(spark, run_dir, feats, K)
     imp.write.mode("overwrite").parquet(f"{run_dir}/importances")
     parts = F.split(F.col("row_id"), "#")

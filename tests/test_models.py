@@ -4,9 +4,11 @@ import os
 import random
 
 import pytest
+from pandas.testing import assert_frame_equal
 from pyspark.sql import functions as F
 
-from panelwise.operators import folds, metrics, models
+from panelwise.operators import folds, metrics, models, trees
+from panelwise.operators.trees import Boosting
 from panelwise.plans import training
 
 
@@ -31,7 +33,7 @@ def planted(spark):
 def test_gbt_cross_validation_properties(spark, planted, scratch):
     train, test = planted
     run_dir = os.path.join(scratch, "gbt-run")
-    run = models.cross_validate(train, test, lambda f: models.gbt(max_iter=8, feature_subset="all"), run_dir, 5)
+    run = models.cross_validate_trees(train, test, Boosting(rounds=8, features=1), run_dir, 5)
     oof = run.oof.join(train.select("customer_ID", "fold", "target"), "customer_ID").toPandas()
     assert len(oof) == train.count() and oof["customer_ID"].is_unique
     assert ((oof["score"] >= 0) & (oof["score"] <= 1)).all()
@@ -48,7 +50,7 @@ def test_gbt_cross_validation_properties(spark, planted, scratch):
 def test_missing_fold_model_fails_unless_skipped(spark, planted, scratch):
     train, test = planted
     run_dir = os.path.join(scratch, "gbt-missing")
-    models.cross_validate(train, None, lambda f: models.gbt(max_iter=3, feature_subset="all"), run_dir, 5)
+    models.cross_validate_trees(train, None, Boosting(rounds=3, features=1), run_dir, 5)
     os.rename(f"{run_dir}/models/fold=4", f"{run_dir}/fold4-moved-aside")
     with pytest.raises(FileNotFoundError):
         models.average_folds(test, run_dir, 5)
@@ -59,7 +61,7 @@ def test_missing_fold_model_fails_unless_skipped(spark, planted, scratch):
 def test_split_importances_cover_every_feature(spark, planted, scratch):
     train, _ = planted
     run_dir = os.path.join(scratch, "gbt-imp")
-    models.cross_validate(train, None, lambda f: models.gbt(max_iter=5, feature_subset="all"), run_dir, 5)
+    models.cross_validate_trees(train, None, Boosting(rounds=5, features=1), run_dir, 5)
     names = [f"x{i}" for i in range(6)]
     imp = models.split_importances(spark, run_dir, names, 5).toPandas()
     assert len(imp) == 30 and (imp["importance_gain"] >= 0).all()
@@ -89,26 +91,57 @@ def test_vectors_align_features_and_fill_missing(spark):
     assert got == {"a": [1.0, 2.0, -9.0], "b": [-9.0, -9.0, 3.0]}
 
 
-def test_trees_train_past_a_round_that_got_worse(spark):
+def test_trees_train_past_a_round_that_got_worse(spark, scratch):
     # Made up: labels follow the feature in most rows, so the loss on other rows falls unevenly.
     rnd = random.Random(3)
-    rows = [(float((x > 0.5) != (rnd.random() < 0.3)), [x, rnd.random()]) for x in (rnd.random() for _ in range(240))]
-    data = models.arrays_to_vectors(spark.createDataFrame(rows, "label double, x array<double>"), ["x"])
-    fit_rows, valid = data.limit(120).persist(), data.subtract(data.limit(120)).persist()
-    trees = models.gbt(max_iter=40, step=0.5, subsample=0.5, feature_subset="all")
-    model, losses = models.fit_patiently(trees, fit_rows, valid, patience=8)
-    best = losses.index(min(losses))
-    assert model.getNumTrees == best + 1
-    assert len(losses) == 40 or len(losses) - 1 - best >= 8
-    assert abs(model.evaluateEachIteration(valid)[-1] - losses[best]) < 1e-9
-    worse = [i for i in range(1, len(losses)) if losses[i] > losses[i - 1]]
-    assert worse and worse[0] < len(losses) - 1
+    rows = [(i, float((x > 0.5) != (rnd.random() < 0.3)), i % 2, [x, rnd.random()]) for i, x in enumerate(rnd.random() for _ in range(240))]
+    data = models.arrays_to_vectors(spark.createDataFrame(rows, "customer_ID int, label double, fold int, x array<double>"), ["x"])
+    how = Boosting(rounds=60, patience=8, rate=0.5, rows=0.5, features=1)
+    run = models.cross_validate_trees(data, None, how, f"{scratch}/patient", k=3)
+    losses = run.losses.toPandas().sort_values("round")
+    grown = spark.read.parquet(f"{run.run_dir}/models").where("tree >= 0").groupBy("fold").agg(F.count_distinct("tree")).collect()
+    for fold, trees in grown:
+        held = losses[losses["fold"] == fold]["valid_loss"].tolist()
+        if fold == 2:  # without held-out rows
+            assert trees == how.patience == len(held)
+            continue
+        best = held.index(min(held))
+        assert trees == best + 1 and (len(held) == 60 or len(held) - 1 - best == 8)
+        worse = [i for i in range(1, len(held)) if held[i] > held[i - 1]]
+        assert worse and worse[0] < len(held) - 1
+        scored = run.oof.where(F.col("fold") == fold).join(data.select("customer_ID", "label"), "customer_ID")
+        loss = scored.select(F.avg(-F.log(F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))))).first()[0]
+        assert loss == pytest.approx(held[best])
+
+
+def test_spread_rows_grow_the_same_trees(spark, planted, scratch):
+    train, _ = planted
+    how = Boosting(rounds=4, depth=3, features=0.5)
+    nodes = []
+    for name, most in (("task", 1 << 20), ("spread", 0)):
+        run_dir = f"{scratch}/trees-{name}"
+        trees.fit_folds(train, how, run_dir, 2, most_bytes=most)
+        nodes.append(spark.read.parquet(f"{run_dir}/models").toPandas().sort_values(["fold", "tree", "node"]).reset_index(drop=True))
+    assert len(nodes[0]) == 2 * (4 * 15 + 1 + 4)
+    assert_frame_equal(*nodes, check_exact=False)
+
+
+def test_contributions_add_up(spark, planted, scratch):
+    train, test = planted
+    run = models.cross_validate_trees(train, test, Boosting(rounds=20, features=0.5), f"{scratch}/explained", 5)
+    fitted = trees.load(spark, [f"{run.run_dir}/models/fold={f}" for f in range(5)])
+    parts = trees.explain(test, fitted, [f"x{i}" for i in range(6)]).toPandas()
+    for key, mine in parts.groupby("customer_ID"):
+        assert mine["contribution"].sum() == pytest.approx(mine["log_odds"].iloc[0], abs=1e-6)
+    assert parts[parts["feature"] == "(base)"]["contribution"].nunique() == 1
+    strength = parts.assign(size=parts["contribution"].abs())[parts["feature"] != "(base)"].groupby("feature")["size"].sum()
+    assert strength.idxmax() == "x0"
 
 
 def test_saved_run_scores_as_it_did(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     base = training.materialized_block_features(spark, folder)
-    run = training.gbt_run(spark, folder, max_iter=2, base_long=base)
+    run = training.gbt_run(spark, folder, rounds=2, base_long=base)
     # A feature that the run never saw comes first by name and must not shift the others.
     new = base.select("customer_ID").distinct().select("customer_ID", F.lit("A_new").alias("feature"), F.lit(5.0).alias("value"))
     again = training.score_saved_folds(spark, folder, run.run_dir, base_long=base.unionByName(new))
