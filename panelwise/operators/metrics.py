@@ -17,7 +17,8 @@ gives every statistic.  Sums that can pass 2^63 at scale run in decimal(38,0).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.operators.folds import running_sums
@@ -118,21 +119,62 @@ def log_loss(df: DataFrame, score: str = "score", target: str = "target", eps: f
 
 
 def cv_report(df: DataFrame, key: str = "customer_ID", score: str = "score",
-              target: str = "target", fold: str = "fold") -> DataFrame:
-    """Metric per fold, and over all rows as fold -1 with the mean fold metric."""
-    per_fold = rank_metric(df, key, score, target, groups=(fold,))
-    means = df.groupBy(fold).agg(F.avg(score).alias("mean_score"))
-    folds = per_fold.join(means, fold).select(
-        F.col(fold).cast("int").alias("fold"), "customers", "metric", "mean_score",
-        F.lit(None).cast("double").alias("mean_fold_metric"),
-    )
-    whole = (
-        rank_metric(df, key, score, target).withColumn(ALL, F.lit(0))
-        .join(df.groupBy(F.lit(0).alias(ALL)).agg(F.avg(score).alias("mean_score")), ALL)
-        .join(per_fold.groupBy(F.lit(0).alias(ALL)).agg(F.avg("metric").alias("mean_fold_metric")), ALL)
-        .select(F.lit(-1).alias("fold"), "customers", "metric", "mean_score", "mean_fold_metric")
-    )
-    return folds.unionByName(whole)
+              target: str = "target", fold: str = "fold", k: int = 5) -> DataFrame:
+    """Metric and mean score of folds 0 to ``k`` - 1, and of all rows as fold -1 with
+    the mean fold metric.  An empty fold has no metric, and without the metric of
+    every fold there is no mean of them."""
+    spark = df.sparkSession
+    means = df.groupBy(F.col(fold).cast("int").alias("fold")).agg(F.avg(score).alias("mean_score"))
+    measured = rank_metric(df, key, score, target, groups=(fold,)).withColumn("fold", F.col(fold).cast("int"))
+    folds = spark.range(k).select(F.col("id").cast("int").alias("fold")).join(measured, "fold", "left").join(
+        means, "fold", "left").select("fold", F.coalesce("customers", F.lit(0)).alias("customers"), "metric", "mean_score")
+    mean = folds.agg(F.when(F.count("metric") == k, F.avg("metric")).alias("mean_fold_metric"), F.lit(-1).alias("fold"))
+    whole = spark.range(1).select(F.lit(-1).alias("fold")).join(
+        rank_metric(df, key, score, target).withColumn("fold", F.lit(-1)), "fold", "left").join(
+        df.agg(F.avg(score).alias("mean_score"), F.lit(-1).alias("fold")), "fold").join(mean, "fold")
+    return folds.withColumn("mean_fold_metric", F.lit(None).cast("double")).unionByName(whole.select(
+        "fold", F.coalesce("customers", F.lit(0)).alias("customers"), "metric", "mean_score", "mean_fold_metric"))
+
+
+def rank_metric_by_period(scores: DataFrame, labels: DataFrame, periods: DataFrame, key: str = "customer_ID",
+                          target: str = "target", period: str = "month", missing: float = 0.0) -> DataFrame:
+    """The ranking metric as of the end of every period, from what was known then.
+
+    ``scores`` has a row per key and period in which the key was seen, with its new
+    ``score`` or null; a key keeps its last score until a later one, and has
+    ``missing`` before its first.  ``periods`` lists the periods to report, few
+    enough to send to every task.  Returns per period ``customers`` (labelled keys
+    seen by then), ``defaulters``, ``silent`` (not seen in the period itself) and the
+    metric's parts.
+    """
+    seen = Window.partitionBy(key).orderBy(period)
+    states = scores.join(labels.select(key, target), key).select(
+        key, target, F.col(period).alias("_from"), F.lead(period).over(seen).alias("_until"),
+        F.coalesce(F.last("score", ignorenulls=True).over(seen), F.lit(missing)).alias("score"))
+    periods = periods.select(period).distinct()
+    held = (F.col("_from") <= F.col(period)) & (F.col("_until").isNull() | (F.col(period) < F.col("_until")))
+    known = states.join(F.broadcast(periods), held)
+    counts = known.groupBy(period).agg(
+        F.sum(F.col(target).cast("long")).alias("defaulters"), F.count_if(F.col("_from") != F.col(period)).alias("silent"))
+    found = rank_metric(known, key, "score", target, groups=(period,)).join(counts, period)
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return periods.join(found, period, "left").select(
+        period, zero("customers"), zero("defaulters"), zero("silent"), "capture", "gini", "metric")
+
+
+def calibrate(labelled: DataFrame, rows: DataFrame, score: str = "score", target: str = "target") -> DataFrame:
+    """``rows`` with ``probability``: how often labelled rows of that score have
+    target 1, by the curve that never falls and fits them best.
+
+    Between two labelled scores the curve is linear, beyond them it is level.  Spark
+    fits it within score ranges first; what is left to merge are the steps of the
+    curve, about the number of rows to the power of two thirds at most.
+    """
+    if labelled.isEmpty():
+        return rows.withColumn("probability", F.lit(None).cast("double"))
+    curve = IsotonicRegression(featuresCol=score, labelCol="_label", predictionCol="probability").fit(
+        labelled.select(score, F.col(target).cast("double").alias("_label")))
+    return curve.transform(rows)
 
 
 BLEND_WEIGHTS = (0.3, 0.35, 0.15, 0.1)

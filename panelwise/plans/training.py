@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelwise.operators import folds as folds_op
 from panelwise.operators import labels as labels_op
-from panelwise.operators import metrics, models, sequences
+from panelwise.operators import metrics, models, sequences, trees
 from panelwise.operators.categories import fit_vocabulary
 from panelwise.operators.trees import Boosting
 from panelwise.plans import history
@@ -119,26 +119,37 @@ def fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return gbt_run(spark, data_dir).test
 
 
+def scoring_vectors(spark: SparkSession, data_dir: str, run_dir: str, base_long: DataFrame | None = None):
+    """The scoring customers' features, placed as the run under ``run_dir`` saved
+    them, and their names.  Features that the run did not know are left out, and
+    those that customers lack count as missing."""
+    long = base_long if base_long is not None else materialized_block_features(spark, data_dir)
+    names = [r["feature"] for r in spark.read.parquet(f"{run_dir}/features").orderBy("position").collect()]
+    keys = clean_panel(spark, data_dir).filter(F.col("split") == "test").select(S.key).distinct()
+    return models.to_vectors(long.join(keys, S.key, "left_semi"), names), names
+
+
 def score_saved_folds(spark: SparkSession, data_dir: str, run_dir: str, skip_missing: bool = False,
                       base_long: DataFrame | None = None) -> DataFrame:
     """Score the scoring customers of ``data_dir`` with the fold models saved
     under ``run_dir``, without training.
 
-    Features are placed as the run saved them: those the run did not know are
-    left out, and those the customers lack count as missing.  ``base_long`` takes
-    a feature table built before.  Predictions are written under the shared
-    checkpoint folder and returned as read back.
+    ``base_long`` takes a feature table built before.  Predictions are written under
+    the shared checkpoint folder and returned as read back.
     """
-    long = base_long if base_long is not None else materialized_block_features(spark, data_dir)
-    names = [r["feature"] for r in spark.read.parquet(f"{run_dir}/features").orderBy("position").collect()]
-    panel = clean_panel(spark, data_dir)
-    keys = panel.filter(F.col("split") == "test").select(S.key).distinct()
-    rows = models.to_vectors(long.join(keys, S.key, "left_semi"), names)
+    rows, _ = scoring_vectors(spark, data_dir, run_dir, base_long)
     out = work_dir(spark, "predictions")
     models.average_folds(rows, run_dir, K, skip_missing=skip_missing).write.parquet(out)
     return spark.read.parquet(out)
 
 
+def explain_default_scores(spark: SparkSession, data_dir: str, run_dir: str, base_long: DataFrame | None = None) -> DataFrame:
+    """What each feature adds to each scoring customer's score, in log-odds, by the
+    tree run saved under ``run_dir`` (see :func:`panelwise.operators.trees.explain`)."""
+    rows, names = scoring_vectors(spark, data_dir, run_dir, base_long)
+    return trees.explain(rows, trees.load(spark, [f"{run_dir}/models/fold={f}" for f in range(K)]), names)
+
+
 def append_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a tree job (which appends its row) and return the shared run log."""
     gbt_run(spark, data_dir)

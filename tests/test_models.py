@@ -149,3 +149,7 @@ def test_saved_run_scores_as_it_did(spark):
     assert own and scored == pytest.approx(own)
     names = base.select("feature").distinct().count()
     assert training.importance_summary(spark, run.run_dir).count() == names
+    parts = training.explain_default_scores(spark, folder, run.run_dir, base_long=base).toPandas()
+    assert set(parts["customer_ID"]) == set(own)
+    for _, mine in parts.groupby("customer_ID"):
+        assert mine["contribution"].sum() == pytest.approx(mine["log_odds"].iloc[0], abs=1e-6)
