@@ -21,16 +21,16 @@ from panelwise.llm.common import table, written
 
 #: Bits of a character's hash; runs of up to five characters fit in 63 bits.
 BITS = 12
-GAP = 32  # stands for everything between words
+GAP = 0  # stands for everything between words; no letter has this code
 UNKNOWN = "und"
 CHUNK = 1 << 21
 
 
 @lru_cache(maxsize=1)
 def _symbols() -> np.ndarray:
-    """Hash of every code point: its low bits for letters, GAP for the rest."""
+    """Hash of every code point: 1 or more for letters, GAP for the rest."""
     letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
-    return np.where(letter, np.arange(0x110000) & ((1 << BITS) - 1), GAP).astype(np.int64)
+    return np.where(letter, np.arange(0x110000) % ((1 << BITS) - 1) + 1, GAP).astype(np.int64)
 
 
 def runs(text: str, order: int) -> np.ndarray:
@@ -152,7 +152,7 @@ def _own_bits(sent):
     def score(batches):
         models = sent.value
         for batch in batches:
-            rows = [(k, *models.bits(text.as_py()[:CHUNK])) for k, text in zip(batch.column(0).to_pylist(), batch.column(1))]
+            rows = [(k, *models.bits(text.as_py())) for k, text in zip(batch.column(0).to_pylist(), batch.column(1))]
             rows = [(k, float(bits[k])) for k, bits, n in rows if n]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.float64())],
@@ -175,7 +175,7 @@ def _levels(counts: DataFrame, order: int) -> list[DataFrame]:
 
 
 def train(docs: DataFrame, order: int = 4, whole: int = 1_000_000, calibrate: int = 2000, slack: float = 0.5,
-          id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> Models:
+          id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> Models | None:
     """Fit one model per value of ``language_col`` on all ``docs`` that have one.
 
     Runs are counted over every document, and discounts and the totals of
@@ -185,12 +185,13 @@ def train(docs: DataFrame, order: int = 4, whole: int = 1_000_000, calibrate: in
     language's limit is found on about ``calibrate`` of its own documents, or all
     if it has fewer: the highest cross-entropy among them, without the strangest
     hundredth, and ``slack`` of the way from there to a text of random letters.
+    Without any labelled text there is no model, and None is returned.
     """
     docs = docs.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(language_col).cast("string").alias("language"), F.col(text_col).alias("text"))
     found = docs.groupBy("language").agg(F.sum(F.char_length("text")).alias("n"), F.count(F.lit(1)).alias("docs")).collect()
     if not found:
-        raise ValueError("no labelled text to learn from")
+        return None
     totals, sizes = ({r["language"]: r[c] for r in found} for c in ("n", "docs"))
     languages = sorted(totals)
     number = F.create_map(*[F.lit(x) for p in enumerate(languages) for x in reversed(p)])
@@ -227,15 +228,18 @@ def train(docs: DataFrame, order: int = 4, whole: int = 1_000_000, calibrate: in
     return models
 
 
-def identify(docs: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, models: Models | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, ``lang_pred``, ``score``, ``bits`` and ``rejected`` per document.
 
     ``score`` is the share of the best language when each is weighed by how
     likely 30 characters of the text are under its model (all of a shorter
     text).  Texts that are null or have no letter get ``und``, score 0, and are
     rejected; so are texts above the language's limit, which short texts may
-    exceed by more.
+    exceed by more.  Without models every text gets ``und``, and none is rejected.
     """
+    if models is None:
+        return docs.select(id_col, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.lit(None).cast("double").alias("bits"), F.lit(False).alias("rejected"))
     sent = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches):

@@ -1,6 +1,7 @@
 """Personal data, languages and quality on made-up texts."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from panelwise.llm import boosting, language, personal_data, quality
 from panelwise.llm.sequence_labels import words
@@ -104,3 +105,13 @@ def test_quality_of_held_out_documents(spark, sf001, odd_docs, no_docs):
     assert (got["predicted"] == got["quality"]).mean() > 0.9
     assert quality.document_statistics(odd_docs).count() == 12
     assert quality.document_statistics(no_docs).count() == 0
+
+
+def test_letters_are_never_gaps_and_labels_may_be_missing(spark, odd_docs, no_docs):
+    letters = [c for c in map(chr, range(0x30000)) if c.isalpha()]
+    assert all(len(language.runs(c, 4)) for c in ["\u9020", *letters[::97]])
+    assert language.train(no_docs) is None
+    assert language.drop_unidentified(no_docs).count() == 0
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    found = language.identify(unlabelled, language.train(unlabelled)).collect()
+    assert len(found) == odd_docs.count() and {(r["lang_pred"], r["rejected"]) for r in found} == {("und", False)}
