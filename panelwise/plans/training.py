@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelwise.operators import folds as folds_op
 from panelwise.operators import labels as labels_op
-from panelwise.operators import metrics, models, sequences, trees
+from panelwise.operators import metrics, models, recurrent, sequences, trees
 from panelwise.operators.categories import fit_vocabulary
 from panelwise.operators.trees import Boosting
 from panelwise.plans import history
@@ -188,6 +188,8 @@ def series_score_stacking(spark: SparkSession, data_dir: str, rounds: int = 4500
     run_dir = work_dir(spark, "stacking")
     # Statement features are few; each tree may look at 70% of them.
     run = models.cross_validate_trees(train, test, Boosting(rounds=rounds, features=0.7), run_dir, K, key="row_id")
+    models.append_run_metrics(spark, f"{ensure_checkpoint_dir(spark)}/run_metrics", run_dir.rsplit("/", 1)[-1], "stacking",
+                              run, train.select("row_id", F.col("label").cast("int").alias("target")), key="row_id")
     imp = models.split_importances(spark, run_dir, feats, K)
     imp.write.mode("overwrite").parquet(f"{run_dir}/importances")
     parts = F.split(F.col("row_id"), "#")
@@ -206,70 +208,48 @@ def series_score_stacking(spark: SparkSession, data_dir: str, rounds: int = 4500
 # ------------------------------------------------------------ networks
 
 
-def sequence_inputs(spark: SparkSession, data_dir: str, with_static: bool):
-    """Training and scoring rows for the networks: flattened 13-step series
-    and mask, optionally followed by the mirrored static vector."""
+def network_inputs(spark: SparkSession, data_dir: str, with_static: bool):
+    """Training and scoring customers' 13-step series for the networks, with the
+    mirrored features of the latest statement if ``with_static``."""
     panel = clean_panel(spark, data_dir)
-    cats = S.categoricals(panel.columns)
-    vocab = fit_vocabulary(panel, cats)
-    numeric = S.numeric(panel.columns)
-    seqs = sequences.sequences(panel, numeric, vocab, cats)
-    cols = ["series", "mask"]
+    cats, numeric = S.categoricals(panel.columns), S.numeric(panel.columns)
+    seqs = sequences.sequences(panel, numeric, fit_vocabulary(panel, cats), cats)
     if with_static:
         seqs = seqs.join(sequences.static_vectors(panel, numeric), S.key)
-        cols.append("feature")
-    vec = models.arrays_to_vectors(seqs, cols).select(S.key, "features")
+    path = work_dir(spark, "network-inputs")
+    recurrent.network_rows(seqs, "feature" if with_static else None).write.parquet(path)
+    rows = spark.read.parquet(path)
     f, _ = _population(spark, data_dir)
-    train = vec.join(f, S.key).select(S.key, "features", F.col(S.target).cast("double").alias("label"), "fold")
+    rows.join(f, S.key).select(*rows.columns, F.col(S.target).cast("double").alias("label"), "fold").write.parquet(f"{path}-train")
     test_keys = panel.filter(F.col("split") == "test").select(S.key).distinct()
-    n_in = len(vec.first()["features"]) if vec.take(1) else 1
-    return train, vec.join(test_keys, S.key, "left_semi"), n_in
+    return spark.read.parquet(f"{path}-train"), rows.join(test_keys, S.key, "left_semi")
 
 
-def nn_run(spark: SparkSession, data_dir: str, with_static: bool = False, name: str = "mlp"):
-    train, test, n_in = sequence_inputs(spark, data_dir, with_static)
+def network_run(spark: SparkSession, data_dir: str, with_static: bool = False, name: str = "network"):
+    train, test = network_inputs(spark, data_dir, with_static)
     run_dir = work_dir(spark, name)
-    # Iteration budgets stand in for epochs; each fold keeps the best one.
-    budgets = [10, 30]
-    return models.cross_validate(
-        train, test, None, run_dir, K,
-        candidates=lambda f: [models.mlp(n_in, hidden=16, max_iter=b, seed=42 + f) for b in budgets],
-    )
+    run = models.cross_validate_networks(train, test, recurrent.Epochs(), run_dir, K)
+    models.append_run_metrics(spark, f"{ensure_checkpoint_dir(spark)}/run_metrics", run_dir.rsplit("/", 1)[-1],
+                              name, run, train.select(S.key, F.col("label").cast("int").alias("target")))
+    return run
 
 
 def neural_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A network per fold on statement sequences (series + mask), keeping per
-    fold the training budget with the best validation ranking metric."""
-    return nn_run(spark, data_dir).oof.select(S.key, "fold", "score")
+    """A recurrent network per fold on statement sequences, trained for 10 epochs and
+    kept as it was after the epoch that ranked the held-out customers best."""
+    return network_run(spark, data_dir).oof.select(S.key, "fold", "score")
 
 
 def sequence_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score customers with a recurrent network: a seeded GRU reservoir runs
-    over each customer's scaled 13-step series, and a logistic readout on its
-    final state plus the mirrored static features is fitted per fold.
-    Returns out-of-fold scores (scoring customers' fold means are written)."""
-    from pyspark.ml.classification import LogisticRegression
+    """Out-of-fold scores of recurrent networks that also see the mirrored features
+    of the latest statement (scoring customers' means are written beside)."""
+    return network_run(spark, data_dir, True, "network_static").oof.select(S.key, "fold", "score")
 
-    from panelwise.operators.recurrent import recurrent_states
 
-    panel = clean_panel(spark, data_dir)
-    cats = S.categoricals(panel.columns)
-    vocab = fit_vocabulary(panel, cats)
-    numeric = S.numeric(panel.columns)
-    seqs = sequences.sequences(panel, numeric, vocab, cats)
-    width = len(numeric) + sum(len(v) for v in vocab.values())
-    states = recurrent_states(seqs, width)
-    feats = states.join(sequences.static_vectors(panel, numeric), S.key)
-    vec = models.arrays_to_vectors(feats, ["state", "feature"]).select(S.key, "features")
-    f, _ = _population(spark, data_dir)
-    train = vec.join(f, S.key).select(S.key, "features", F.col(S.target).cast("double").alias("label"), "fold")
-    test_keys = panel.filter(F.col("split") == "test").select(S.key).distinct()
-    run = models.cross_validate(
-        train, vec.join(test_keys, S.key, "left_semi"),
-        lambda fo: LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-        work_dir(spark, "gru"), K,
-    )
-    return run.oof.select(S.key, "fold", "score")
+def score_trained_network(spark: SparkSession, data_dir: str, networks: list[dict]) -> DataFrame:
+    """Mean score of ``networks``, trained elsewhere, for every scoring customer's
+    statement series; see :mod:`panelwise.operators.recurrent` for their form."""
+    return recurrent.score(network_inputs(spark, data_dir, False)[1], networks)
 
 
 # ------------------------------------------------------------ ensemble
@@ -293,8 +273,8 @@ def train_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
         ])),
     )
     t1 = gbt_run(spark, data_dir, "gbt_lags", extra_long=lag_long, base_long=base)
-    n0 = nn_run(spark, data_dir, False, "mlp_series")
-    n1 = nn_run(spark, data_dir, True, "mlp_static")
+    n0 = network_run(spark, data_dir, False, "network_series")
+    n1 = network_run(spark, data_dir, True, "network_static")
     preds = [r.test.select(S.key, "prediction") for r in (t0, t1, n0, n1)]
     blended = metrics.blend(preds)
     out = work_dir(spark, "submission")

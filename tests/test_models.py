@@ -70,16 +70,6 @@ def test_split_importances_cover_every_feature(spark, planted, scratch):
     assert set(summary.head(2)["feature_name"]) & {"x0", "x1"}
 
 
-def test_network_candidates_pick_a_budget(spark, planted, scratch):
-    train, test = planted
-    run = models.cross_validate(
-        train, test, None, os.path.join(scratch, "mlp"), 5,
-        candidates=lambda f: [models.mlp(6, hidden=8, max_iter=b, seed=f) for b in (5, 40)],
-    )
-    oof = run.oof.toPandas()
-    assert len(oof) == train.count() and oof["score"].between(0, 1).all()
-
-
 def test_vectors_align_features_and_fill_missing(spark):
     long = spark.createDataFrame(
         [("a", "f2", 2.0), ("a", "f1", 1.0), ("b", "f3", 3.0), ("b", "f1", None)],
