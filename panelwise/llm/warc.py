@@ -166,7 +166,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     if rows:
                         yield _batch(rows)
 
-    spread = archives.select("path").repartition(F.col("path"))
+    # A task per archive: with a given number, Spark doesn't merge these tiny partitions.
+    spread = archives.select("path").repartition(max(1, archives.count()))
     return spread.mapInArrow(read, schema)
 
 
