@@ -62,8 +62,12 @@ def train(features: DataFrame, labels: DataFrame, label_col: str, id_col: str =
     labelled rows are used, drawn by the hash of their id; null labels are
     left out, and with no labels every score is 0.5."""
     known = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
-    rows = features.join(known, id_col).orderBy(F.xxhash64(id_col), id_col).limit(most_rows).select(
-        "features", "_label").toPandas()
+    rows, place = features.join(known, id_col), F.xxhash64(id_col)
+    # Few more rows than needed lie below this hash, so tasks don't each send their first most_rows.
+    share = (most_rows + 10 * most_rows**0.5 + 100) / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(place < F.lit(int(share * 2**64) - 2**63))
+    rows = rows.orderBy(place, id_col).limit(most_rows).select("features", "_label").toPandas()
     x = np.stack(rows["features"]).astype(np.float32) if len(rows) else np.zeros((0, len(FEATURES)), np.float32)
     return fit(x, rows["_label"].to_numpy(np.float64), **options)
 
