@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm.common import attach, table, written
+from panelwise.llm.common import attach, discard, table, written
 from panelwise.llm.components import components
 from panelwise.llm.shingles import shingle_set
 
@@ -140,7 +140,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     spark = docs.sparkSession
     texts = _texts(docs, id_col, text_col)
     often = spark.sparkContext.broadcast(_frequencies(texts, words))
-    profiles = written(_profiles(texts, often, words, percent), "profiles")
+    leads = written(_profiles(texts, often, words, percent), "leads")
+    profiles = written(leads.drop("lead"), "profiles")
     some = profiles.where("size > 0 and doc is not null")
 
     # Equal sets are one class, led by its smallest id.
@@ -154,16 +155,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     groups = written(leaders.groupBy(*same).agg(F.min("doc").alias("grp"), F.count(F.lit(1)).alias("members")), "groups")
     members = written(attach(leaders.select("doc", *same), groups, same, "members", ["doc"]).select(
         "doc", "grp", "size"), "members")
-    tokens = leaders.join(groups.select(F.col("grp").alias("doc"), "members"), "doc").select(
-        F.col("doc").alias("grp"), "size", "members", F.explode("lead").alias("token"))
+    # Only one row of each group brings its tokens.
+    named = groups.withColumnRenamed("grp", "doc")
+    heads = written(leads.select("doc", *same, "lead").join(named, ["doc", *same]).dropDuplicates(["doc", *same]).select(
+        F.col("doc").alias("grp"), "members", "lead"), "heads")
+    discard(spark, leads)
+    tokens = heads.select("grp", "members", F.explode("lead").alias("token"))
 
     # Tokens of two or more documents, then groups with enough of them.
     shared = tokens.groupBy("token").agg(F.sum("members").alias("n")).where("n > 1").select("token")
-    met = written(tokens.join(shared, "token"), "shared-tokens")
+    found = written(tokens.select("grp", "token").join(shared, "token"), "shared-tokens")
+    discard(spark, heads)
+    met = found.join(groups.select("grp", "size", "members"), "grp")
     smallest = lambda size: F.ceil(size * percent / 100)  # of a similar set
     enough = met.groupBy("grp", "size").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") >= 1 + F.floor(smallest(F.col("size")) / 20)).select("grp")
     met = written(met.join(enough, "grp"), "leading-tokens")
+    discard(spark, found)
 
     # Few groups at a token: pairs, counted over all such tokens.  A similar
     # pair has enough of them, or else meets at a token with many groups.
@@ -211,7 +219,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
             F.xxhash64("a", "b").alias("meeting"), F.explode(F.array_distinct(F.array("a", "b"))).alias("grp"), one))
         .join(members, "grp").select("meeting", "doc", "blocks"), "meetings")
 
+    discard(spark, met, lists, led)
     links = _verified(texts, meetings, words, percent)
+    discard(spark, meetings)
     found = components(links).withColumnRenamed("node", "first")
     named = written(classes.join(found, "first", "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("component_id"), "copies"), "named")
@@ -227,26 +237,20 @@ def _verified(texts: DataFrame, meetings: DataFrame, words: int, percent: int) -
     has their own."""
     kind = texts.schema["doc"].dataType.simpleString()
 
-    def shingled(batches):
-        for batch in batches:
-            sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc", "tokens"])
-
     def verify(group: pa.Table) -> pa.Table:
         docs = group.column("doc").to_pylist()
-        sets = [np.frombuffer(t.as_py(), np.uint64) for t in group.column("tokens")]
+        sets = [shingle_set(t.as_py(), words) for t in group.column("text")]
         links = link_trees(sets, percent)
         kind = group.schema.field("doc").type
         return pa.table({"a": pa.array([docs[i] for i, _ in links], kind), "b": pa.array([docs[j] for _, j in links], kind)})
 
     # Joined by shuffle at every size: no bound is known for the documents that meet.
     wanted = texts.join(meetings.select("doc").distinct().hint("merge"), "doc").dropDuplicates(["doc"])
-    sets = wanted.mapInArrow(shingled, f"doc {kind}, tokens binary")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
     pairs = meetings.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = pairs.select("doc", "meeting", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     return written(
-        placed.join(sets, "doc").groupBy("meeting", "i", "j").applyInArrow(verify, f"a {kind}, b {kind}").distinct(), "links")
+        placed.join(wanted, "doc").groupBy("meeting", "i", "j").applyInArrow(verify, f"a {kind}, b {kind}").distinct(), "links")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -1,11 +1,13 @@
 """Exact copies, shared lines and near copies against brute force."""
 
+import os
 import zlib
 
 import numpy as np
 
 from panelwise.llm import exact_dedup, jaccard_join, line_dedup
 from panelwise.llm.shingles import CHUNK, shingle_set, word_hashes
+from panelwise.session import ensure_checkpoint_dir
 from tests.llm.conftest import TEXT
 
 UPPER = {i: i + 32 for i in range(65, 91)}
@@ -96,6 +98,18 @@ def test_near_copies_of_odd_rows(odd_docs, no_docs):
     assert jaccard_join.near_duplicates(no_docs).count() == 0
 
 
+def test_near_copies_leave_only_small_tables(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(map(str, rng.integers(0, 1 << 40, 1500))) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " x"])), "doc_id long, text string")
+    root = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    found = jaccard_join.near_duplicates(docs)
+    files = [os.path.join(at, f) for new in set(os.listdir(root)) - before for at, _, fs in os.walk(f"{root}/{new}") for f in fs]
+    assert sum(map(os.path.getsize, files)) < 300_000 < sum(map(len, texts)) / 10
+    assert found.where("doc_id != component_id").count() == 1
+
+
 def test_long_texts_hash_like_short_ones():
     text = (TEXT + " ").encode() * (CHUNK // len(TEXT) + 5)
     one = word_hashes(TEXT.encode())
