@@ -1,7 +1,7 @@
 """Prepares a document table for language-model training.
 
 Each stage takes (session, documents, folder of the tables) and returns what it
-keeps; its result is written as Parquet and read again by the next one.  All
+keeps; its result is written as Parquet, read again by the next one and then deleted.  All
 stages but the last keep the columns of ``documents``.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.llm import decontamination, exact_dedup, jaccard_join, language, packing
-from panelwise.llm.common import table, written
+from panelwise.llm.common import discard, table, written
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +52,9 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages, applied to the documents of ``folder``."""
-    docs = table(spark, folder, "documents")
+    docs, done = table(spark, folder, "documents"), []
     for name, stage in STAGES:
         docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        discard(spark, *done)
+        done = [docs]
     return docs
