@@ -84,12 +84,21 @@ def test_rare_languages_have_limits_of_their_own(spark):
     text = lambda p: " ".join("".join(rng.choice(p, 3)) for _ in range(30))
     rows = [(i, text(parts[k]), k) for i in range(600) for k in ["yy" if i % 100 == 0 else "xx"]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    models = language.train(docs, calibrate=6)
+    models = language.train(docs)
     own = [models.bits(t)[0][1] for _, t, k in rows if k == "yy"]
     assert models.limits[1] >= np.quantile(own, 0.99) - 1e-6
     assert not any(r["rejected"] for r in language.identify(docs.where("lang = 'yy'"), models).collect())
 
 
+def test_limits_come_from_every_document(spark):
+    rng = np.random.default_rng(6)
+    texts = [" ".join("".join(rng.choice(list("abcdefgh"), 3)) for _ in range(rng.integers(2, 9))) for _ in range(4000)]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    models = language.train(docs, slack=0.0)
+    want = np.quantile([models.bits(t)[0][0] for t in texts], 0.99, method="inverted_cdf")
+    assert want < models.limits[0] <= want + 1 / language.STEPS
+
+
 def test_trees_learn_and_walk_alike():
     rng = np.random.default_rng(2)
     x = rng.random((3000, 4)).astype(np.float32)
