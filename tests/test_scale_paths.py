@@ -13,6 +13,11 @@ def test_hot_entity_lag_matches_plain_window(spark, odd):
     assert_same(split, duck(history.LAG_DIFF_SQL, odd))
 
 
+def test_hot_entity_ranks_match_sorted_ones(spark, odd):
+    ranks = history.customer_pct_rank(spark, odd, hot_rows=20)
+    assert_same(ranks, duck(history.CUSTOMER_PCT_RANK_SQL, odd))
+
+
 def test_hot_entity_diff_summary(spark, odd):
     got = history.diff_history_summary(spark, odd, hot_rows=20)
     assert_same(got, duck(history.DIFF_HISTORY_SUMMARY_SQL, odd), abs_tol={"std": 1})
