@@ -78,3 +78,17 @@ def test_approx_month_rank_within_error(spark, sf001):
     m = got.merge(exact.drop_duplicates(keys), on=keys, suffixes=("_a", "_e"))
     assert (m["ym_rank_a"].isna() == m["ym_rank_e"].isna()).all()
     assert (m["ym_rank_a"] - m["ym_rank_e"]).abs().max() <= 0.005
+
+
+def test_large_accounts_get_the_same_statistics(spark, odd):
+    from panelwise.plans.common import feature_panel
+
+    panel = feature_panel(spark, odd)
+    whole = history.numeric_statistics(panel).toPandas()
+    # With a threshold of 20 rows the catch-all accounts are summed up where they lie.
+    assert_same(history.numeric_statistics(panel, large=20), whole, abs_tol={c: 1 for c in whole.columns if c.endswith("_std")})
+
+
+def test_month_ranks_need_no_shuffle_of_the_statements(spark, odd):
+    plan = history.month_pct_rank(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
