@@ -1,5 +1,7 @@
 """Personal data, languages and quality on made-up texts."""
 
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -90,6 +92,17 @@ def test_rare_languages_have_limits_of_their_own(spark):
     assert not any(r["rejected"] for r in language.identify(docs.where("lang = 'yy'"), models).collect())
 
 
+def test_languages_of_few_documents_are_learned_whatever_their_ids(spark):
+    rng = np.random.default_rng(7)
+    parts = {"xx": ["ka", "to", "mi", "ru", "sen"], "yy": ["sch", "ein", "ung", "ver", "ach"]}
+    text = lambda p: " ".join("".join(rng.choice(p, 3)) for _ in range(30))
+    apart = [i for i in range(400) if zlib.crc32(str(i).encode()) % 4 == 2][:20]
+    docs = spark.createDataFrame(
+        [(i, text(parts[k]), k) for i in range(400) for k in ["yy" if i in apart else "xx"]], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in language.drop_unidentified(docs).collect()}
+    assert kept.issuperset(apart)
+
+
 def test_limits_come_from_every_document(spark):
     rng = np.random.default_rng(6)
     texts = [" ".join("".join(rng.choice(list("abcdefgh"), 3)) for _ in range(rng.integers(2, 9))) for _ in range(4000)]
