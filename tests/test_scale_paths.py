@@ -80,6 +80,13 @@ def test_approx_month_rank_within_error(spark, sf001):
     assert (m["ym_rank_a"] - m["ym_rank_e"]).abs().max() <= 0.005
 
 
+def test_approx_month_ranks_need_no_shuffle_of_the_statements(spark, odd):
+    from panelwise.plans import binning
+
+    plan = binning.approx_month_pct_rank(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
 def test_large_accounts_get_the_same_statistics(spark, odd):
     from panelwise.plans.common import feature_panel
 
