@@ -227,7 +227,8 @@ def feather_batches(spark: SparkSession, path: str, pattern: str = "*.feather")
                 fs, local = _fs(p)
                 with fs.open_input_file(local) as fh:
                     n = ipc.open_file(fh).num_record_batches
-                yield pd.DataFrame({"path": [p] * n, "batch": list(range(n))})
+                if n:  # a task without rows leaves a file without batches
+                    yield pd.DataFrame({"path": [p] * n, "batch": list(range(n))})
 
     return files.mapInPandas(batches, "path string, batch int")
 

@@ -45,6 +45,12 @@ def test_csv_round_trip_skips_other_files(spark, scratch):
     assert [g["D_63"] for g in got[2:]] == ["XZ", " CO"]  # outer spaces are part of a code
 
 
+def test_feather_files_of_tasks_without_rows_are_read(spark, scratch):
+    folder, rows = os.path.join(scratch, "feather-empty"), spark.range(0, 3, 1, 3)
+    assert len(files.write_feather(rows.where("id <> 1"), folder)) == 3
+    assert sorted(r["id"] for r in files.read_feather(spark, folder, rows.schema).collect()) == [0, 2]
+
+
 def test_zip_csv_round_trip(spark, scratch):
     preds = spark.createDataFrame([(f"k{i}", i / 7.0) for i in range(1000)], "customer_ID string, prediction double")
     out = os.path.join(scratch, "zip", "sub.zip")
