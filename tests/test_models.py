@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pandas.testing import assert_frame_equal
 from pyspark.sql import functions as F
@@ -116,6 +118,33 @@ def test_spread_rows_grow_the_same_trees(spark, planted, scratch):
     assert_frame_equal(*nodes, check_exact=False)
 
 
+def test_a_fold_reads_features_not_rows():
+    # Made-up bins of 5 rows and 3 features, which come in two batches and out of order.
+    bins, ids = np.arange(15, dtype=np.uint8).reshape(5, 3), np.array([40, 10, 30, 20, 50])
+    batches = [pa.RecordBatch.from_arrays(
+        [pa.array(ids[part]), pa.array(ids[part] / 10), pa.array((ids[part] // 20).astype(np.int32)), pa.array([b.tobytes() for b in bins[part]])],
+        ["id", "label", "fold", "bins"]) for part in (slice(0, 2), slice(2, 5))]
+    found, label, fold, by_id = trees.gathered(batches, 5, 3)
+    order = np.argsort(ids)
+    assert isinstance(found, np.memmap) and (found == bins[order].T).all()
+    assert by_id.tolist() == [10, 20, 30, 40, 50] and label.tolist() == [1, 2, 3, 4, 5] and fold.tolist() == [0, 1, 1, 2, 2]
+
+
+def test_half_of_a_level_tells_the_other():
+    rnd = np.random.default_rng(5)
+    how, columns = Boosting(bins=7), np.array([1, 4])
+    bins, seen = rnd.integers(0, 8, (200, 2)), (np.arange(0, 200, 2), rnd.normal(size=100), rnd.random(100))
+    tree = trees.Tree.empty(how)
+    tree.feature[:3], tree.cut[:3] = (4, 1, 1), (2, 5, 7)  # The last node sends all rows left.
+    before = None
+    for level in range(3):
+        whole = trees.level_sums(how, bins, columns, seen, level, tree)
+        halves = trees.level_sums(how, bins, columns, seen, level, tree, before)
+        assert whole.shape == (2**level, 2, 3, 8) and whole[:, 0, 2].sum() == 100
+        np.testing.assert_allclose(halves, whole, atol=1e-12)
+        before = whole
+
+
 def test_contributions_add_up(spark, planted, scratch):
     train, test = planted
     run = models.cross_validate_trees(train, test, Boosting(rounds=20, features=0.5), f"{scratch}/explained", 5)
