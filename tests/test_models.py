@@ -157,6 +157,17 @@ def test_contributions_add_up(spark, planted, scratch):
     assert strength.idxmax() == "x0"
 
 
+def test_vectors_are_gathered_once(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    base = spark.createDataFrame(
+        [(r[0], f, 1.0) for r in training.read_train_labels(spark, folder).select("customer_ID").collect() for f in ("a", "b")],
+        "customer_ID string, feature string, value double")
+    train, test, names = training.customer_model_inputs(spark, folder, base_long=base)
+    assert names == ["a", "b"] and train.count() > 0
+    for rows in (train, test):
+        assert "collect_list" not in rows._jdf.queryExecution().toString()
+
+
 def test_saved_run_scores_as_it_did(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     base = training.materialized_block_features(spark, folder)
