@@ -99,3 +99,9 @@ def test_large_accounts_get_the_same_statistics(spark, odd):
 def test_month_ranks_need_no_shuffle_of_the_statements(spark, odd):
     plan = history.month_pct_rank(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_recent_statements_meet_before_they_turn_long(spark, odd):
+    plan = history.last6_numeric_summary(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("RepartitionByExpression [customer_ID")
+    assert "Generate inline" in above and below and "Generate inline" not in below
